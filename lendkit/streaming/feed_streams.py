@@ -23,9 +23,11 @@ from its checkpoint.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lendkit.functions.columns import amount_bucket, fold_case, month_index, tenure_years
 from lendkit.schema import LOAN_COLUMN_NAMES, LOAN_LINES_SCHEMA, LOAN_SCHEMA
-from lendkit.session import new_output_dir, path_exists
+from lendkit.session import is_file, new_output_dir, path_exists
 from lendkit.sources.feed import parse_lines
 from lendkit.session import table_path
 
@@ -59,11 +61,14 @@ STATE_SCHEMA = T.StructType(
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream: parquet files of ``line_id, file_name, received_at, line``.
 
-    ``source`` is a folder (or glob) that new files are dropped into.
+    ``source`` is a folder that new files are dropped into, or one file.
     """
     reader = spark.readStream.schema(LOAN_LINES_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(source)
 
 
@@ -96,6 +101,9 @@ def current_loan_changes(valid_rows: DataFrame, payload_columns: list[str]) -> D
     ``valid_rows`` holds typed valid lines; ``payload_columns`` are carried
     with each version (as JSON text inside the state store).
     """
+    # Ship the per-loan function by value so executors need not have this
+    # package installed to run it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     staged = valid_rows.select(
         "loan_id",
         F.unix_micros("received_at").alias("version_ts"),
