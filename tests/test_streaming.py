@@ -82,8 +82,23 @@ def test_stream_daily_arrivals_counts_every_line(spark, odd_parts, tmp_path):
     valid = feed_jobs.parse_loan_lines(spark, folder).count()
     assert sum(r["lines"] for r in rows) == total_lines
     assert sum(r["valid"] for r in rows) == valid
-    assert all(r["late_named"] <= r["lines"] for r in rows)
     assert len({r["day"] for r in rows}) == len(rows)
+    # Brute force: a file named for a day at least two days before arrival.
+    import datetime
+    import re
+
+    late = {}
+    for r in spark.read.parquet(os.path.join(folder, "loan_lines.parquet")).collect():
+        day = datetime.datetime.fromtimestamp(r["received_at"].replace(tzinfo=datetime.timezone.utc).timestamp(), datetime.timezone.utc).date()
+        m = re.match(r"^orig_([0-9]{8})_", r["file_name"])
+        named = None
+        if m:
+            try:
+                named = datetime.datetime.strptime(m.group(1), "%Y%m%d").date()
+            except ValueError:
+                named = None
+        late[day] = late.get(day, 0) + (1 if named is not None and (day - named).days >= 2 else 0)
+    assert {r["day"]: r["late_named"] for r in rows} == late
 
 
 def test_stream_resumes_without_loss_or_double_count(spark, tmp_path):
