@@ -81,10 +81,14 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     result can feed both the loan table and the quarantine.
     """
     text = drop_carriage_return(F.col(line_col))
-    staged = lines.withColumn("_text", text).withColumn(
-        "_fields",
-        F.when(_parseable(F.col("_text")), F.from_csv(F.col("_text"), _PARSE_DDL, _CSV_OPTIONS)),
-    )
+    fields = F.when(_parseable(text), F.from_csv(text, _PARSE_DDL, _CSV_OPTIONS))
+    # The one-element explode is a barrier: filters on the parsed columns
+    # (such as ``valid``) cannot be pushed below it, so each line is parsed
+    # once instead of once per reference to the parse.
+    staged = lines.select(
+        *[F.col(c) for c in lines.columns],
+        F.explode(F.array(F.struct(text.alias("_text"), fields.alias("_fields")))).alias("_p"),
+    ).select(*[F.col(c) for c in lines.columns], "_p._text", "_p._fields")
     typed = [typed_field(F.col(f"_fields.{name}"), dtype).alias(name) for name, dtype in LOAN_COLUMNS]
     reason = (
         F.when(F.length("_text") == 0, F.lit("empty line"))

@@ -1,19 +1,22 @@
 """Streaming versions of the feed jobs.
 
 The raw feed is read as a stream of parquet files of received lines, in
-any order and any batching.  Two building blocks carry every job:
-
-* :func:`current_loan_changes` keeps, per ``loan_id``, the latest valid
-  delivery seen so far in Spark's state store.  When a newer delivery
-  arrives it emits a retraction of the old version (``sign = -1``) and the
-  new version (``sign = +1``); an older delivery arriving late changes
-  nothing.  Counts built from these signed rows therefore move a loan
-  between keys instead of counting it twice.
-* :func:`_batch_writer` writes each micro-batch into its own folder named
-  by batch id, replacing whatever a previous attempt of the same batch
-  left.  With the query checkpoint this gives exactly-once results across
-  stops and restarts: a replayed batch rewrites its folder, and a
-  committed batch is never read again.
+any order and any batching.  Lines are parsed inside the stream (all JVM
+expressions); each micro-batch is then merged with ``foreachBatch``:
+
+* :func:`merge_versions` keeps the current version of every loan in a
+  *versions* table written next to the job's output, one folder per
+  micro-batch holding the loans that batch changed.  A batch's loans are
+  compared with their newest stored version: a newer delivery emits a
+  retraction of the stored version (``sign = -1``) and the new version
+  (``sign = +1``); an older delivery arriving late changes nothing.
+  Counts built from the signed rows therefore move a loan between keys
+  instead of counting it twice.
+* Every output of batch ``n`` goes to a folder named ``batch_id=n`` and
+  replaces whatever an earlier attempt of that batch left, and batch ``n``
+  only ever reads the versions of batches before ``n``.  With the query
+  checkpoint this gives exactly-once results across stops and restarts:
+  a replayed batch recomputes and rewrites the same folders.
 
 Every job runs the stream until the available files are processed
 (``availableNow``) and returns the result as of that point, read from the
@@ -23,39 +26,23 @@ from its checkpoint.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lendkit.functions.columns import amount_bucket, fold_case, month_index, tenure_years
 from lendkit.schema import LOAN_COLUMN_NAMES, LOAN_LINES_SCHEMA, LOAN_SCHEMA
-from lendkit.session import is_file, new_output_dir, path_exists
-from lendkit.sources.feed import parse_lines
-from lendkit.session import table_path
-
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("loan_id", T.LongType()),
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("version_ts", T.LongType()),
-        T.StructField("version_line", T.LongType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("version_ts", T.LongType()),
-        T.StructField("version_line", T.LongType()),
-        T.StructField("payload", T.StringType()),
-    ]
-)
+from lendkit.session import is_file, new_output_dir, path_exists, table_path
+from lendkit.sources.feed import latest_per_loan, parse_lines
+
+_VERSION_COLUMNS = [
+    T.StructField("loan_id", T.LongType()),
+    T.StructField("version_ts", T.LongType()),
+    T.StructField("version_line", T.LongType()),
+]
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,56 +59,49 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.load(source)
 
 
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per loan: compare this batch's newest delivery with the stored one."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["version_ts", "version_line"]).iloc[-1]
-        cand = (int(top["version_ts"]), int(top["version_line"]), top["payload"])
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    if best is None:
-        return
-    rows = []
-    if state.exists:
-        old_ts, old_line, old_payload = state.get
-        if (best[0], best[1]) <= (old_ts, old_line):
-            return
-        rows.append((key[0], -1, old_payload, old_ts, old_line))
-    rows.append((key[0], 1, best[2], best[0], best[1]))
-    state.update((best[0], best[1], best[2]))
-    yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def current_loan_changes(valid_rows: DataFrame, payload_columns: list[str]) -> DataFrame:
-    """Signed changes of the current version of each loan (see module notes).
-
-    ``valid_rows`` holds typed valid lines; ``payload_columns`` are carried
-    with each version (as JSON text inside the state store).
+def _versions_schema(payload_columns: list[str]) -> T.StructType:
+    return T.StructType(_VERSION_COLUMNS + [LOAN_SCHEMA[c] for c in payload_columns if c != "loan_id"])
+
+
+def merge_versions(batch: DataFrame, batch_id: int, versions: str, payload_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Merge one micro-batch of valid loan rows into the versions table.
+
+    Writes the loans this batch changes to ``versions/batch_id=<id>`` and
+    returns their signed changes: ``loan_id, sign, version_ts,
+    version_line`` and the payload columns (of the retracted version for
+    ``sign = -1``, of the new version for ``sign = +1``).  Also returns the
+    persisted frame the changes are read from; the caller releases it.
     """
-    # Ship the per-loan function by value so executors need not have this
-    # package installed to run it.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    staged = valid_rows.select(
+    spark = batch.sparkSession
+    payload = [c for c in payload_columns if c != "loan_id"]
+    newest = latest_per_loan(batch.select("loan_id", "received_at", "line_id", *payload)).select(
         "loan_id",
         F.unix_micros("received_at").alias("version_ts"),
         F.col("line_id").alias("version_line"),
-        F.to_json(F.struct(*payload_columns)).alias("payload"),
+        *payload,
+    )
+    schema = _versions_schema(payload_columns)
+    stored = _read_batches(spark, versions, schema).where(F.col("batch_id") < F.lit(batch_id))
+    touched = stored.join(newest.select("loan_id"), "loan_id", "left_semi")
+    w = Window.partitionBy("loan_id").orderBy(F.col("version_ts").desc(), F.col("version_line").desc())
+    previous = touched.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
+        "loan_id", *[F.col(c).alias(f"_old_{c}") for c in schema.names if c != "loan_id"]
     )
-    return staged.groupBy("loan_id").applyInPandasWithState(
-        _track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    joined = newest.join(previous, "loan_id", "left")
+    is_newer = F.col("_old_version_ts").isNull() | (
+        F.struct("version_ts", "version_line") > F.struct("_old_version_ts", "_old_version_line")
     )
-
-
-def decode_payload(changes: DataFrame, payload_columns: list[str]) -> DataFrame:
-    """Turn the JSON payload of change rows back into typed loan columns."""
-    schema = T.StructType([LOAN_SCHEMA[c] for c in payload_columns])
-    decoded = changes.withColumn("_p", F.from_json("payload", schema, {"allowNonNumericNumbers": "true"}))
-    return decoded.select(
-        "loan_id", "sign", "version_ts", "version_line", *[F.col(f"_p.{c}").alias(c) for c in payload_columns if c != "loan_id"]
+    changed = joined.where(is_newer).persist(StorageLevel.MEMORY_AND_DISK)
+    changed.select(*schema.names).write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
+    added = changed.select("loan_id", F.lit(1).alias("sign"), "version_ts", "version_line", *payload)
+    retracted = changed.where(F.col("_old_version_ts").isNotNull()).select(
+        "loan_id",
+        F.lit(-1).alias("sign"),
+        F.col("_old_version_ts").alias("version_ts"),
+        F.col("_old_version_line").alias("version_line"),
+        *[F.col(f"_old_{c}").alias(c) for c in payload],
     )
+    return added.unionByName(retracted), changed
 
 
 def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame]):
@@ -153,6 +133,23 @@ def _valid_stream(spark: SparkSession, source: str, max_files: int | None) -> Da
     return parsed.where("valid").select("line_id", "received_at", *LOAN_COLUMN_NAMES)
 
 
+def _merging_writer(out: str, payload_columns: list[str], emit: Callable[[DataFrame, int], None]):
+    """foreachBatch function: merge the batch into the versions, then hand its changes to ``emit``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = None
+        try:
+            changes, changed = merge_versions(rows, batch_id, f"{out}/versions", payload_columns)
+            emit(changes, batch_id)
+        finally:
+            if changed is not None:
+                changed.unpersist()
+            rows.unpersist()
+
+    return write
+
+
 def run_keyed_counts(
     spark: SparkSession,
     source: str,
@@ -167,12 +164,13 @@ def run_keyed_counts(
     Each micro-batch writes its net change per key; the running count of a
     key is the sum of its changes, and keys whose count returns to 0 drop out.
     """
-    changes = decode_payload(current_loan_changes(_valid_stream(spark, source, max_files), payload_columns), payload_columns)
 
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(key().alias("key")).agg(F.sum("sign").cast("bigint").alias("delta"))
+    def emit(changes: DataFrame, batch_id: int) -> None:
+        deltas = changes.groupBy(key().alias("key")).agg(F.sum("sign").cast("bigint").alias("delta"))
+        deltas.write.mode("overwrite").parquet(f"{out}/deltas/batch_id={batch_id}")
 
-    _run(changes.writeStream.foreachBatch(_batch_writer(f"{out}/deltas", per_batch)), f"{out}/checkpoint")
+    stream = _valid_stream(spark, source, max_files)
+    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload_columns, emit)), f"{out}/checkpoint")
     schema = T.StructType([T.StructField("key", key_type), T.StructField("delta", T.LongType())])
     deltas = _read_batches(spark, f"{out}/deltas", schema)
     return deltas.groupBy("key").agg(F.sum("delta").alias("count")).where(F.col("count") != 0)
@@ -220,13 +218,13 @@ def stream_tenured_borrowers(spark: SparkSession, data_dir: str, output_dir: str
     """
     out = output_dir or new_output_dir(spark, "stream_tenured_borrowers")
     payload = ["user_id", "censor_status", "work_year"]
-    changes = decode_payload(current_loan_changes(_valid_stream(spark, source or _source(data_dir), max_files), payload), payload)
 
-    def per_batch(batch: DataFrame) -> DataFrame:
-        rows = batch.select("loan_id", "sign", "user_id", "censor_status", tenure_years("work_year").alias("work_year"))
-        return rows.where(F.col("work_year") > min_years)
+    def emit(changes: DataFrame, batch_id: int) -> None:
+        rows = changes.select("loan_id", "sign", "user_id", "censor_status", tenure_years("work_year").alias("work_year"))
+        rows.where(F.col("work_year") > min_years).write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
 
-    _run(changes.writeStream.foreachBatch(_batch_writer(f"{out}/rows", per_batch)), f"{out}/checkpoint")
+    stream = _valid_stream(spark, source or _source(data_dir), max_files)
+    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload, emit)), f"{out}/checkpoint")
     schema = T.StructType(
         [
             T.StructField("loan_id", T.LongType()),
@@ -246,29 +244,28 @@ def stream_ingest_loan_lines(spark: SparkSession, data_dir: str, output_dir: str
 
     Two queries share the source: one appends invalid lines with their
     reason to ``quarantine`` (Spark's exactly-once file sink), the other
-    writes each batch's upserts to ``loans``.  The loan table is read
-    merge-on-read: per loan, the upsert with the newest version wins.
+    merges each batch into ``versions``, the loan table kept as one folder
+    of changed loans per batch.  Reading it takes, per loan, the newest
+    version (merge-on-read).
     """
     out = output_dir or new_output_dir(spark, "stream_ingest_loan_lines")
-    parsed = parse_lines(read_feed_stream(spark, source or _source(data_dir), max_files))
+    src = source or _source(data_dir)
+    parsed = parse_lines(read_feed_stream(spark, src, max_files))
     bad = parsed.where(~F.col("valid")).select("line_id", "file_name", "received_at", "line", "reason")
     _run(bad.writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{out}/checkpoint_quarantine")
 
     payload = [c for c in LOAN_COLUMN_NAMES if c != "loan_id"]
-    valid = parsed.where("valid").select("line_id", "received_at", *LOAN_COLUMN_NAMES)
-    changes = decode_payload(current_loan_changes(valid, payload), payload)
+    stream = parsed.where("valid").select("line_id", "received_at", *LOAN_COLUMN_NAMES)
+    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload, lambda changes, batch_id: None)), f"{out}/checkpoint_loans")
+    return read_loan_table(spark, f"{out}/versions")
 
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("sign") == 1).drop("sign")
 
-    _run(changes.writeStream.foreachBatch(_batch_writer(f"{out}/loans", per_batch)), f"{out}/checkpoint_loans")
-    schema = T.StructType(
-        [T.StructField("loan_id", T.LongType()), T.StructField("version_ts", T.LongType()), T.StructField("version_line", T.LongType())]
-        + [LOAN_SCHEMA[c] for c in payload]
-    )
-    upserts = _read_batches(spark, f"{out}/loans", schema)
+def read_loan_table(spark: SparkSession, versions: str) -> DataFrame:
+    """The ingested loan table: per loan, its newest stored version."""
+    payload = [c for c in LOAN_COLUMN_NAMES if c != "loan_id"]
+    stored = _read_batches(spark, versions, _versions_schema(payload))
     w = Window.partitionBy("loan_id").orderBy(F.col("version_ts").desc(), F.col("version_line").desc())
-    latest = upserts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    latest = stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     return latest.select(
         *LOAN_COLUMN_NAMES,
         F.col("version_line").alias("line_id"),
