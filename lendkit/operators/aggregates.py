@@ -76,15 +76,27 @@ def band_frame(spark: SparkSession, lo: float = 0.0, width: float = 2000.0, n: i
 
 def amount_bands(
     df: DataFrame, amount: str = "total_loan", lo: float = 0.0, width: float = 2000.0, n: int = 20,
-    by: Sequence[str] = (),
+    by: Sequence[str] = (), overflow: bool = False,
 ) -> DataFrame:
-    """Counts per ``[lo, hi)`` band of the raw amount, empty bands included.
+    """Counts per ``[lo, hi)`` band of the raw amount (bands with rows only).
 
-    Amounts outside the bands, null and NaN are not counted.  With ``by``,
-    the counts are per band and per value of those columns.
+    Amounts outside the bands, null and NaN are not counted.  With
+    ``overflow=True`` amounts below the first band are counted as band 0
+    and amounts at or above the last band's end as band ``n + 1``, so the
+    rows the bands leave out can be seen.  With ``by``, the counts are per
+    band and per value of those columns.
     """
+    band = amount_band(amount, lo, width, n)
+    if overflow:
+        a = F.col(amount).cast("double")
+        band = (
+            F.when(a.isNull() | F.isnan(a), F.lit(None).cast("int"))
+            .when(a < F.lit(lo), F.lit(0))
+            .when(a >= F.lit(lo + width * n), F.lit(n + 1))
+            .otherwise(band)
+        )
     counts = (
-        df.select(*by, amount_band(amount, lo, width, n).alias("band"))
+        df.select(*by, band.alias("band"))
         .where(F.col("band").isNotNull())
         .groupBy(*by, "band")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -92,6 +104,14 @@ def amount_bands(
     return counts
 
 
+def row_count(df: DataFrame, column: str | None = None) -> DataFrame:
+    """One row: ``rows`` (all rows) and, with ``column``, ``non_null`` (its non-null values)."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if column is not None:
+        aggs.append(F.count(F.col(column)).alias("non_null"))
+    return df.agg(*aggs)
+
+
 def fixed_domain_counts(df: DataFrame, key: str, domain: Sequence[str]) -> DataFrame:
     """Counts over a fixed list of values: ``position, label, count`` (absent values give 0).
 

@@ -139,9 +139,12 @@ def _indexers(labels: dict[str, list[str]]) -> list[StringIndexerModel]:
     ]
 
 
-def fit_features(loans: DataFrame, index_source: DataFrame | None = None) -> FeatureModel:
+def fit_features(loans: DataFrame, index_source: DataFrame | None = None, with_mean: bool = True) -> FeatureModel:
     """Fit category indexes and the standardiser on ``loans``.
 
+    ``with_mean=False`` scales without centring, which keeps the one-hot
+    blocks sparse for very wide category sets.
+
     ``index_source`` (default: the same loans) is where category
     frequencies are counted.  Unseen categories at transform time get the
     index after the last known one and an all-zero one-hot block, so
@@ -156,7 +159,7 @@ def fit_features(loans: DataFrame, index_source: DataFrame | None = None) -> Fea
         inputCols=[_idx(c) for c in ONE_HOT_COLUMNS], outputCols=[_vec(c) for c in ONE_HOT_COLUMNS], dropLast=True
     )
     assembler = VectorAssembler(inputCols=assembler_inputs(), outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="scaled", withMean=True, withStd=True)
+    scaler = StandardScaler(inputCol="raw_features", outputCol="scaled", withMean=with_mean, withStd=True)
     prepared = PipelineModel(stages=indexers).transform(derive_model_inputs(loans))
     enc_model = encoder.fit(prepared)
     assembled = assembler.transform(enc_model.transform(prepared))
