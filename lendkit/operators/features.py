@@ -25,6 +25,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     OneHotEncoder,
     StandardScaler,
+    StandardScalerModel,
     StringIndexerModel,
     VectorAssembler,
 )
@@ -139,11 +140,14 @@ def _indexers(labels: dict[str, list[str]]) -> list[StringIndexerModel]:
     ]
 
 
-def fit_features(loans: DataFrame, index_source: DataFrame | None = None, with_mean: bool = True) -> FeatureModel:
+def fit_features(
+    loans: DataFrame, index_source: DataFrame | None = None, with_mean: bool = True, scale: bool = True
+) -> FeatureModel:
     """Fit category indexes and the standardiser on ``loans``.
 
     ``with_mean=False`` scales without centring, which keeps the one-hot
-    blocks sparse for very wide category sets.
+    blocks sparse for very wide category sets.  ``scale=False`` stops after
+    assembling the unscaled vector (no pass over the data for moments).
 
     ``index_source`` (default: the same loans) is where category
     frequencies are counted.  Unseen categories at transform time get the
@@ -162,6 +166,8 @@ def fit_features(loans: DataFrame, index_source: DataFrame | None = None, with_m
     scaler = StandardScaler(inputCol="raw_features", outputCol="scaled", withMean=with_mean, withStd=True)
     prepared = PipelineModel(stages=indexers).transform(derive_model_inputs(loans))
     enc_model = encoder.fit(prepared)
+    if not scale:
+        return FeatureModel(labels, PipelineModel(stages=[*indexers, enc_model, assembler]))
     assembled = assembler.transform(enc_model.transform(prepared))
     scaler_model = scaler.fit(assembled)
     return FeatureModel(labels, PipelineModel(stages=[*indexers, enc_model, assembler, scaler_model]))
@@ -173,7 +179,7 @@ def feature_moments(model: FeatureModel, loans: DataFrame) -> DataFrame:
     ``stddev`` is the sample deviation; it is null for a single loan and 0
     for a constant slot.
     """
-    stages = model.pipeline.stages[:-1]
+    stages = [st for st in model.pipeline.stages if not isinstance(st, StandardScalerModel)]
     assembled = PipelineModel(stages=stages).transform(derive_model_inputs(loans))
     summary = assembled.select(
         Summarizer.metrics("mean", "std", "count").summary(F.col("raw_features")).alias("s")
@@ -203,3 +209,18 @@ def split_assignment(loan_id: str = "loan_id", seed: int = 20070701, train_perce
 def scaled_array(col: str = "scaled") -> F.Column:
     """A vector column as ``array<double>``."""
     return vector_to_array(F.col(col)).cast(T.ArrayType(T.DoubleType()))
+
+
+def slot_names(model: FeatureModel) -> list[str]:
+    """Human-readable name of every feature slot, in vector order.
+
+    One-hot slots are named ``column=value``.
+    """
+    names: list[str] = []
+    for name in assembler_inputs():
+        source = name[: -len("_onehot")] if name.endswith("_onehot") else None
+        if source in ONE_HOT_COLUMNS:
+            names.extend(f"{source}={v}" for v in model.labels[source])
+        else:
+            names.append(name[: -len("_index")] if name.endswith("_index") else name)
+    return names

@@ -92,6 +92,13 @@ def default_rate_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def default_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, defaults, default rate and share of the book per region code (null its own group)."""
+    loans = unique_loans(read_loans(spark, data_dir), ["region", "is_default"])
+    rates = default_rates(loans, ["region"])
+    return add_share(rates, "loans", "share").select("region", "loans", "defaults", "default_rate", "share")
+
+
 def default_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, defaults and default rate per parsed years of employment."""
     loans = unique_loans(read_loans(spark, data_dir), ["work_year", "is_default"])

@@ -112,3 +112,13 @@ def test_per_grade_models(spark, odd):
     assert {r["class"] for r in rows} <= set("ABCDEFG")
     for r in rows:
         assert r["auc"] is None or 0.0 <= r["auc"] <= 1.0
+
+
+def test_model_feature_importance_covers_every_slot(spark, odd):
+    rows = modeling.model_feature_importance(spark, odd).collect()
+    loans = unique_loans(read_loans(spark, odd), FEATURE_SOURCE_COLUMNS + ["is_default"])
+    assert len(rows) == fit_features(loans).width
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert all(r["importance"] >= 0 for r in rows)
+    names = [r["feature"] for r in rows]
+    assert names[0] == "total_loan" and names[4] == "class" and any(n.startswith("industry=") for n in names)
