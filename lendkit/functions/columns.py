@@ -33,12 +33,6 @@ def fold_case(c: Column | str) -> Column:
     return F.lower(_col(c))
 
 
-def is_missing_number(c: Column | str) -> Column:
-    """True for null, and for NaN in floating-point columns."""
-    c = _col(c)
-    return c.isNull() | F.isnan(c)
-
-
 def amount_bucket(c: Column | str, width: int = 1000) -> Column:
     """Lower edge of the amount's bucket: round half to even, then floor to ``width``.
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendkit.functions.columns import amount_bucket, fold_case, interest_payable, tenure_years
+from lendkit.functions.columns import fold_case, interest_payable, tenure_years
 from lendkit.operators.aggregates import add_share, amount_histogram, count_by_key, rank_by_count
-from lendkit.schema import LOAN_COLUMN_NAMES, LOAN_COLUMNS
+from lendkit.schema import LOAN_COLUMN_NAMES
 from lendkit.session import new_output_dir, path_exists
 from lendkit.sources.feed import current_feed_loans, drop_carriage_return, latest_per_loan, parse_lines, valid_loan_rows
 from lendkit.sources.sinks import (

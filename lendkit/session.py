@@ -47,15 +47,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}/{uuid.uuid4().hex}"
 
 
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI; other paths are returned unchanged."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of one stored table (a parquet file or folder) inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalized
