@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from lendkit.functions.columns import amount_bucket, fold_case, month_index, tenure_years
 from lendkit.schema import LOAN_COLUMN_NAMES, LOAN_LINES_SCHEMA, LOAN_SCHEMA
-from lendkit.session import is_file, new_output_dir, path_exists, table_path
+from lendkit.session import is_file, list_dir_names, new_output_dir, path_exists, table_path
 from lendkit.sources.feed import latest_per_loan, parse_lines
 
 _VERSION_COLUMNS = [
@@ -63,7 +63,50 @@ def _versions_schema(payload_columns: list[str]) -> T.StructType:
     return T.StructType(_VERSION_COLUMNS + [LOAN_SCHEMA[c] for c in payload_columns if c != "loan_id"])
 
 
-def merge_versions(batch: DataFrame, batch_id: int, versions: str, payload_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+# Every this many micro-batches the versions are compacted into a snapshot.
+COMPACT_EVERY = 20
+
+
+def _snapshots(versions: str) -> str:
+    return f"{versions}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, versions: str, before: int) -> int | None:
+    """Batch id of the newest complete snapshot taken at or before batch ``before - 1``."""
+    ids = []
+    for name in list_dir_names(spark, _snapshots(versions)):
+        if name.startswith("upto=") and path_exists(spark, f"{_snapshots(versions)}/{name}/_SUCCESS"):
+            upto = int(name.split("=", 1)[1])
+            if upto < before:
+                ids.append(upto)
+    return max(ids) if ids else None
+
+
+def stored_versions(spark: SparkSession, versions: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Stored loan versions as of the end of batch ``before - 1`` (all batches when ``None``).
+
+    Reads the newest snapshot and only the batch folders written after it.
+    """
+    limit = before if before is not None else 2**31 - 1
+    snap = _latest_snapshot(spark, versions, limit)
+    batches = _read_batches(spark, versions, schema).where(F.col("batch_id") < F.lit(limit)).drop("batch_id")
+    if snap is None:
+        return batches
+    snapshot = spark.read.schema(schema).parquet(f"{_snapshots(versions)}/upto={snap}")
+    recent = _read_batches(spark, versions, schema).where(
+        (F.col("batch_id") > F.lit(snap)) & (F.col("batch_id") < F.lit(limit))
+    ).drop("batch_id")
+    return snapshot.unionByName(recent)
+
+
+def _newest_per_loan(df: DataFrame) -> DataFrame:
+    w = Window.partitionBy("loan_id").orderBy(F.col("version_ts").desc(), F.col("version_line").desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def merge_versions(
+    batch: DataFrame, batch_id: int, versions: str, payload_columns: list[str], compact_every: int = COMPACT_EVERY
+) -> tuple[DataFrame, DataFrame]:
     """Merge one micro-batch of valid loan rows into the versions table.
 
     Writes the loans this batch changes to ``versions/batch_id=<id>`` and
@@ -71,6 +114,12 @@ def merge_versions(batch: DataFrame, batch_id: int, versions: str, payload_colum
     version_line`` and the payload columns (of the retracted version for
     ``sign = -1``, of the new version for ``sign = +1``).  Also returns the
     persisted frame the changes are read from; the caller releases it.
+
+    Every ``compact_every`` batches the newest version of every loan is
+    written as a snapshot (``versions_snapshots/upto=<id>``), so later
+    batches read that snapshot plus the few batches after it instead of
+    the whole history.  A snapshot is keyed by batch id and overwritten on
+    replay, so it is as exactly-once as the batch folders.
     """
     spark = batch.sparkSession
     payload = [c for c in payload_columns if c != "loan_id"]
@@ -81,10 +130,9 @@ def merge_versions(batch: DataFrame, batch_id: int, versions: str, payload_colum
         *payload,
     )
     schema = _versions_schema(payload_columns)
-    stored = _read_batches(spark, versions, schema).where(F.col("batch_id") < F.lit(batch_id))
+    stored = stored_versions(spark, versions, schema, before=batch_id)
     touched = stored.join(newest.select("loan_id"), "loan_id", "left_semi")
-    w = Window.partitionBy("loan_id").orderBy(F.col("version_ts").desc(), F.col("version_line").desc())
-    previous = touched.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
+    previous = _newest_per_loan(touched).select(
         "loan_id", *[F.col(c).alias(f"_old_{c}") for c in schema.names if c != "loan_id"]
     )
     joined = newest.join(previous, "loan_id", "left")
@@ -93,6 +141,9 @@ def merge_versions(batch: DataFrame, batch_id: int, versions: str, payload_colum
     )
     changed = joined.where(is_newer).persist(StorageLevel.MEMORY_AND_DISK)
     changed.select(*schema.names).write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        current = _newest_per_loan(stored_versions(spark, versions, schema, before=batch_id + 1))
+        current.write.mode("overwrite").parquet(f"{_snapshots(versions)}/upto={batch_id}")
     added = changed.select("loan_id", F.lit(1).alias("sign"), "version_ts", "version_line", *payload)
     retracted = changed.where(F.col("_old_version_ts").isNotNull()).select(
         "loan_id",
@@ -133,14 +184,16 @@ def _valid_stream(spark: SparkSession, source: str, max_files: int | None) -> Da
     return parsed.where("valid").select("line_id", "received_at", *LOAN_COLUMN_NAMES)
 
 
-def _merging_writer(out: str, payload_columns: list[str], emit: Callable[[DataFrame, int], None]):
+def _merging_writer(
+    out: str, payload_columns: list[str], emit: Callable[[DataFrame, int], None], compact_every: int = COMPACT_EVERY
+):
     """foreachBatch function: merge the batch into the versions, then hand its changes to ``emit``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         changed = None
         try:
-            changes, changed = merge_versions(rows, batch_id, f"{out}/versions", payload_columns)
+            changes, changed = merge_versions(rows, batch_id, f"{out}/versions", payload_columns, compact_every)
             emit(changes, batch_id)
         finally:
             if changed is not None:
@@ -158,6 +211,7 @@ def run_keyed_counts(
     key: Callable[[], F.Column],
     key_type: T.DataType,
     max_files: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep net counts of current feed loans per key; returns ``key, count``.
 
@@ -170,7 +224,7 @@ def run_keyed_counts(
         deltas.write.mode("overwrite").parquet(f"{out}/deltas/batch_id={batch_id}")
 
     stream = _valid_stream(spark, source, max_files)
-    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload_columns, emit)), f"{out}/checkpoint")
+    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload_columns, emit, compact_every)), f"{out}/checkpoint")
     schema = T.StructType([T.StructField("key", key_type), T.StructField("delta", T.LongType())])
     deltas = _read_batches(spark, f"{out}/deltas", schema)
     return deltas.groupBy("key").agg(F.sum("delta").alias("count")).where(F.col("count") != 0)
@@ -180,38 +234,38 @@ def _source(data_dir: str) -> str:
     return table_path(data_dir, "loan_lines")
 
 
-def stream_industry_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None) -> DataFrame:
+def stream_industry_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Running loan counts per lower-cased industry over the streamed feed."""
     out = output_dir or new_output_dir(spark, "stream_industry_counts")
-    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["industry"], lambda: fold_case("industry"), T.StringType(), max_files)
+    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["industry"], lambda: fold_case("industry"), T.StringType(), max_files, compact_every)
     return counts.select(F.col("key").alias("industry"), "count")
 
 
-def stream_amount_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None) -> DataFrame:
+def stream_amount_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """The 1,000-wide amount histogram of current feed loans, kept up to date."""
     out = output_dir or new_output_dir(spark, "stream_amount_histogram")
-    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["total_loan"], lambda: amount_bucket("total_loan"), T.LongType(), max_files)
+    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["total_loan"], lambda: amount_bucket("total_loan"), T.LongType(), max_files, compact_every)
     return counts.where(F.col("key").isNotNull()).select(
         F.col("key").alias("lo"), (F.col("key") + F.lit(1000)).alias("hi"), "count"
     )
 
 
-def stream_employer_share(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None) -> DataFrame:
+def stream_employer_share(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Each employer type's share of current feed loans, kept up to date."""
     out = output_dir or new_output_dir(spark, "stream_employer_share")
-    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["employer_type"], lambda: F.col("employer_type"), T.StringType(), max_files)
+    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["employer_type"], lambda: F.col("employer_type"), T.StringType(), max_files, compact_every)
     total = F.sum("count").over(Window.partitionBy())
     return counts.select(F.col("key").alias("employer_type"), F.try_divide(F.col("count").cast("double"), total).alias("share"))
 
 
-def stream_issuance_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None) -> DataFrame:
+def stream_issuance_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Current feed loans per 30-day issue period; late loans keep their own month."""
     out = output_dir or new_output_dir(spark, "stream_issuance_by_month")
-    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["issue_date"], lambda: month_index("issue_date"), T.IntegerType(), max_files)
+    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["issue_date"], lambda: month_index("issue_date"), T.IntegerType(), max_files, compact_every)
     return counts.select(F.col("key").alias("issue_month"), F.col("count").alias("loans"))
 
 
-def stream_tenured_borrowers(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, min_years: int = 5) -> DataFrame:
+def stream_tenured_borrowers(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, min_years: int = 5, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Rows of borrowers with tenure above ``min_years``, written as their loans arrive.
 
     A later delivery of a loan retracts the row written for the earlier one.
@@ -224,7 +278,7 @@ def stream_tenured_borrowers(spark: SparkSession, data_dir: str, output_dir: str
         rows.where(F.col("work_year") > min_years).write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
 
     stream = _valid_stream(spark, source or _source(data_dir), max_files)
-    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload, emit)), f"{out}/checkpoint")
+    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload, emit, compact_every)), f"{out}/checkpoint")
     schema = T.StructType(
         [
             T.StructField("loan_id", T.LongType()),
@@ -239,7 +293,7 @@ def stream_tenured_borrowers(spark: SparkSession, data_dir: str, output_dir: str
     return net.where(F.col("_n") > 0).select("user_id", "censor_status", "work_year")
 
 
-def stream_ingest_loan_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None) -> DataFrame:
+def stream_ingest_loan_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Continuously upsert each loan's latest delivery into the loan table; quarantine bad lines.
 
     Two queries share the source: one appends invalid lines with their
@@ -256,16 +310,14 @@ def stream_ingest_loan_lines(spark: SparkSession, data_dir: str, output_dir: str
 
     payload = [c for c in LOAN_COLUMN_NAMES if c != "loan_id"]
     stream = parsed.where("valid").select("line_id", "received_at", *LOAN_COLUMN_NAMES)
-    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload, lambda changes, batch_id: None)), f"{out}/checkpoint_loans")
+    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload, lambda changes, batch_id: None, compact_every)), f"{out}/checkpoint_loans")
     return read_loan_table(spark, f"{out}/versions")
 
 
 def read_loan_table(spark: SparkSession, versions: str) -> DataFrame:
     """The ingested loan table: per loan, its newest stored version."""
     payload = [c for c in LOAN_COLUMN_NAMES if c != "loan_id"]
-    stored = _read_batches(spark, versions, _versions_schema(payload))
-    w = Window.partitionBy("loan_id").orderBy(F.col("version_ts").desc(), F.col("version_line").desc())
-    latest = stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    latest = _newest_per_loan(stored_versions(spark, versions, _versions_schema(payload)))
     return latest.select(
         *LOAN_COLUMN_NAMES,
         F.col("version_line").alias("line_id"),

@@ -101,6 +101,18 @@ def test_stream_daily_arrivals_counts_every_line(spark, odd_parts, tmp_path):
     assert {r["day"]: r["late_named"] for r in rows} == late
 
 
+@pytest.mark.parametrize("name", ["stream_industry_counts", "stream_ingest_loan_lines", "stream_tenured_borrowers"])
+def test_stream_with_frequent_compaction_equals_batch(spark, name, tmp_path):
+    folder = os.path.join(data_root(), "odd")
+    parts = str(tmp_path / "parts")
+    _split_feed(folder, parts, parts=7, seed=3)
+    job = getattr(feed_streams, name)
+    got = job(spark, folder, output_dir=str(tmp_path / "out"), max_files=1, source=parts, compact_every=2)
+    assert normalized(got.collect()) == normalized(STREAMS[name](spark, folder).collect())
+    snapshots = os.listdir(str(tmp_path / "out" / "versions_snapshots"))
+    assert any(s.startswith("upto=") for s in snapshots)
+
+
 def test_stream_resumes_without_loss_or_double_count(spark, tmp_path):
     folder = os.path.join(data_root(), "odd")
     staging = str(tmp_path / "staging")
