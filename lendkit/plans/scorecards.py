@@ -97,3 +97,55 @@ def latest_score_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     w = Window.partitionBy("loan_id", "scorecard").orderBy(F.col("scored_at").desc(), F.col("score_id").desc())
     return scores.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def scorecard_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pair of scorecards agrees on the same loan, and how their scores correlate.
+
+    Uses each loan's latest score from each scorecard.  The scorecards are
+    pivoted into columns (one per scorecard, a short list), so every pair
+    is compared inside one aggregation over loans; no pairs of rows are
+    formed.  Per pair ``scorecard_a < scorecard_b``: ``loans`` scored with a
+    decision by both, ``agree`` (same decision), ``agreement`` (their
+    ratio) and ``score_corr`` (Pearson correlation of the two scores over
+    loans both scored).
+    """
+    latest = latest_score_per_loan(spark, data_dir).select("loan_id", "scorecard", "decision", "score")
+    cards = sorted(r["scorecard"] for r in latest.select("scorecard").distinct().collect())
+    if len(cards) < 2:
+        return spark.createDataFrame(
+            [], "scorecard_a string, scorecard_b string, loans bigint, agree bigint, agreement double, score_corr double"
+        )
+    wide = latest.groupBy("loan_id").pivot("scorecard", cards).agg(
+        F.first("decision").alias("d"), F.first("score").alias("s")
+    )
+    pairs = [(a, b) for i, a in enumerate(cards) for b in cards[i + 1:]]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        da, db, sa, sb = (F.col(f"`{a}_d`"), F.col(f"`{b}_d`"), F.col(f"`{a}_s`"), F.col(f"`{b}_s`"))
+        both = da.isNotNull() & db.isNotNull()
+        clean = sa.isNotNull() & sb.isNotNull() & ~F.isnan(sa) & ~F.isnan(sb)
+        aggs += [
+            F.count_if(both).alias(f"_n{i}"),
+            F.count_if(both & (da == db)).alias(f"_a{i}"),
+            F.corr(F.when(clean, sa), F.when(clean, sb)).alias(f"_c{i}"),
+        ]
+    totals = wide.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("scorecard_a"),
+                F.lit(b).alias("scorecard_b"),
+                F.col(f"_n{i}").alias("loans"),
+                F.col(f"_a{i}").alias("agree"),
+                F.col(f"_c{i}").alias("score_corr"),
+            )
+            for i, (a, b) in enumerate(pairs)
+        ]
+    )
+    out = totals.select(F.explode(rows).alias("r")).select("r.*")
+    return out.select(
+        "scorecard_a", "scorecard_b", "loans", "agree",
+        F.try_divide(F.col("agree").cast("double"), F.col("loans").cast("double")).alias("agreement"),
+        "score_corr",
+    )

@@ -234,14 +234,28 @@ def _source(data_dir: str) -> str:
     return table_path(data_dir, "loan_lines")
 
 
-def stream_industry_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def stream_industry_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    source: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Running loan counts per lower-cased industry over the streamed feed."""
     out = output_dir or new_output_dir(spark, "stream_industry_counts")
     counts = run_keyed_counts(spark, source or _source(data_dir), out, ["industry"], lambda: fold_case("industry"), T.StringType(), max_files, compact_every)
     return counts.select(F.col("key").alias("industry"), "count")
 
 
-def stream_amount_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def stream_amount_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    source: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """The 1,000-wide amount histogram of current feed loans, kept up to date."""
     out = output_dir or new_output_dir(spark, "stream_amount_histogram")
     counts = run_keyed_counts(spark, source or _source(data_dir), out, ["total_loan"], lambda: amount_bucket("total_loan"), T.LongType(), max_files, compact_every)
@@ -250,7 +264,14 @@ def stream_amount_histogram(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def stream_employer_share(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def stream_employer_share(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    source: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Each employer type's share of current feed loans, kept up to date."""
     out = output_dir or new_output_dir(spark, "stream_employer_share")
     counts = run_keyed_counts(spark, source or _source(data_dir), out, ["employer_type"], lambda: F.col("employer_type"), T.StringType(), max_files, compact_every)
@@ -258,14 +279,29 @@ def stream_employer_share(spark: SparkSession, data_dir: str, output_dir: str |
     return counts.select(F.col("key").alias("employer_type"), F.try_divide(F.col("count").cast("double"), total).alias("share"))
 
 
-def stream_issuance_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def stream_issuance_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    source: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Current feed loans per 30-day issue period; late loans keep their own month."""
     out = output_dir or new_output_dir(spark, "stream_issuance_by_month")
     counts = run_keyed_counts(spark, source or _source(data_dir), out, ["issue_date"], lambda: month_index("issue_date"), T.IntegerType(), max_files, compact_every)
     return counts.select(F.col("key").alias("issue_month"), F.col("count").alias("loans"))
 
 
-def stream_tenured_borrowers(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, min_years: int = 5, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def stream_tenured_borrowers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    source: str | None = None,
+    min_years: int = 5,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Rows of borrowers with tenure above ``min_years``, written as their loans arrive.
 
     A later delivery of a loan retracts the row written for the earlier one.
@@ -293,7 +329,14 @@ def stream_tenured_borrowers(spark: SparkSession, data_dir: str, output_dir: str
     return net.where(F.col("_n") > 0).select("user_id", "censor_status", "work_year")
 
 
-def stream_ingest_loan_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def stream_ingest_loan_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    source: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Continuously upsert each loan's latest delivery into the loan table; quarantine bad lines.
 
     Two queries share the source: one appends invalid lines with their
@@ -325,7 +368,13 @@ def read_loan_table(spark: SparkSession, versions: str) -> DataFrame:
     )
 
 
-def stream_daily_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_files: int | None = None, source: str | None = None) -> DataFrame:
+def stream_daily_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    source: str | None = None,
+) -> DataFrame:
     """Per UTC arrival day: received, valid and late-named lines, as the feed streams in.
 
     A line is late-named when its file is named for a day at least two
