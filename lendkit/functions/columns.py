@@ -141,3 +141,13 @@ def class_weight(label: Column | str, pos: float = 0.7, neg: float = 0.3) -> Col
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double, null when ``den`` is 0 or either side is null."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+def arrival_day(received_at: Column | str = "received_at") -> Column:
+    """UTC calendar day of an arrival time, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(received_at)) / F.lit(86400)).cast("int"))
+
+
+def file_date(file_name: Column | str = "file_name") -> Column:
+    """Date in an export file name ``orig_YYYYMMDD_...``; null when the name has none."""
+    return F.try_to_date(F.regexp_extract(_col(file_name), r"^orig_([0-9]{8})_", 1), "yyyyMMdd")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendkit.functions.columns import fold_case, interest_payable, tenure_years
+from lendkit.functions.columns import arrival_day, file_date, fold_case, interest_payable, tenure_years
 from lendkit.operators.aggregates import add_share, amount_histogram, count_by_key, rank_by_count
 from lendkit.schema import LOAN_COLUMN_NAMES
 from lendkit.session import new_output_dir, path_exists
@@ -220,3 +220,21 @@ def tenured_borrowers_report(spark: SparkSession, data_dir: str, output_dir: str
         [T.StructField("user_id", T.LongType()), T.StructField("censor_status", T.IntegerType()), T.StructField("work_year", T.IntegerType())]
     )
     return read_csv_sink(spark, out, schema)
+
+
+def feed_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the origination feed runs: per UTC arrival day, the lag behind the file-name date.
+
+    ``lines`` received that day, ``named_lines`` whose file name carries a
+    date, ``avg_lag_days`` and ``max_lag_days`` (arrival day minus file
+    date, over named lines) and ``late_lines`` (lag of two days or more).
+    """
+    lines = read_loan_lines(spark, data_dir).select("file_name", "received_at")
+    lag = F.datediff(arrival_day(), file_date())
+    return lines.groupBy(arrival_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(lag).alias("named_lines"),
+        F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag >= 2).alias("late_lines"),
+    )

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendkit.functions.columns import amount_bucket, fold_case, month_index, tenure_years
+from lendkit.functions.columns import amount_bucket, arrival_day, file_date, fold_case, month_index, tenure_years
 from lendkit.schema import LOAN_COLUMN_NAMES, LOAN_LINES_SCHEMA, LOAN_SCHEMA
 from lendkit.session import is_file, list_dir_names, new_output_dir, path_exists, table_path
 from lendkit.sources.feed import latest_per_loan, parse_lines
@@ -383,8 +383,8 @@ def stream_daily_arrivals(
     """
     out = output_dir or new_output_dir(spark, "stream_daily_arrivals")
     parsed = parse_lines(read_feed_stream(spark, source or _source(data_dir), max_files))
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
-    named = F.try_to_date(F.regexp_extract("file_name", r"^orig_([0-9]{8})_", 1), "yyyyMMdd")
+    day = arrival_day()
+    named = file_date()
     late = named.isNotNull() & (F.datediff(day, named) >= 2)
     counts = parsed.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("valid"), F.count_if(late).alias("late_named")
