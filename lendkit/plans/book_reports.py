@@ -32,7 +32,6 @@ from lendkit.operators.aggregates import (
     count_by_key,
     default_rates,
     filter_counts,
-    fixed_domain_counts,
     non_null_profile,
     rank_by_count,
 )
@@ -285,26 +284,37 @@ def interest_payable_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _chart_layout(spark: SparkSession) -> DataFrame:
+    """The 27 chart positions: grades A..G, then the twenty 2,000-wide amount bands."""
+    rows = [("grade", i + 1, g, g) for i, g in enumerate(GRADES)]
+    rows += [("amount", b, f"{2000 * (b - 1)}-{2000 * b}", str(b)) for b in range(1, 21)]
+    return spark.createDataFrame(rows, "chart string, position int, label string, key string")
+
+
 def loan_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two chart tables of the loan book as one frame (27 rows)."""
+    """The two chart tables of the loan book as one frame (27 rows).
+
+    One ``cube`` over the de-duplicated loans yields the per-grade totals
+    and the per-band totals together (told apart by ``grouping_id``), so
+    the loan book is scanned and shuffled once for both charts.
+    """
     loans = unique_loans(read_loans(spark, data_dir), ["class", "total_loan"])
-    grades = fixed_domain_counts(loans, "class", GRADES)
-    grade_rows = grades.select(
-        F.lit("grade").alias("chart"),
-        "position",
-        "label",
-        "count",
-        F.try_divide(F.col("count") * F.lit(100.0), F.sum("count").over(Window.partitionBy())).alias("pct"),
+    grade = F.when(F.col("class").isin(GRADES), F.col("class"))
+    band = amount_band("total_loan")
+    totals = loans.cube(grade.alias("grade"), band.alias("band")).agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid")
     )
-    bands = amount_bands(loans)
-    band_rows = band_frame(spark).join(bands, "band", "left").select(
-        F.lit("amount").alias("chart"),
-        F.col("band").alias("position"),
-        "label",
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-        F.lit(None).cast("double").alias("pct"),
+    # grouping_id 1: totals per grade (band rolled up); 2: per band.
+    keyed = totals.where(F.col("gid").isin(1, 2)).select(
+        F.when(F.col("gid") == 1, F.lit("grade")).otherwise(F.lit("amount")).alias("chart"),
+        F.when(F.col("gid") == 1, F.col("grade")).otherwise(F.col("band").cast("string")).alias("key"),
+        "count",
     )
-    return grade_rows.unionByName(band_rows)
+    joined = _chart_layout(spark).join(keyed, ["chart", "key"], "left")
+    count = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
+    chart_total = F.sum(count).over(Window.partitionBy("chart"))
+    pct = F.when(F.col("chart") == "grade", F.try_divide(count * F.lit(100.0), chart_total))
+    return joined.select("chart", "position", "label", count.alias("count"), pct.cast("double").alias("pct"))
 
 
 def loan_profile_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
