@@ -244,7 +244,16 @@ def stream_industry_counts(
 ) -> DataFrame:
     """Running loan counts per lower-cased industry over the streamed feed."""
     out = output_dir or new_output_dir(spark, "stream_industry_counts")
-    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["industry"], lambda: fold_case("industry"), T.StringType(), max_files, compact_every)
+    counts = run_keyed_counts(
+        spark,
+        source or _source(data_dir),
+        out,
+        payload_columns=["industry"],
+        key=lambda: fold_case("industry"),
+        key_type=T.StringType(),
+        max_files=max_files,
+        compact_every=compact_every,
+    )
     return counts.select(F.col("key").alias("industry"), "count")
 
 
@@ -258,7 +267,16 @@ def stream_amount_histogram(
 ) -> DataFrame:
     """The 1,000-wide amount histogram of current feed loans, kept up to date."""
     out = output_dir or new_output_dir(spark, "stream_amount_histogram")
-    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["total_loan"], lambda: amount_bucket("total_loan"), T.LongType(), max_files, compact_every)
+    counts = run_keyed_counts(
+        spark,
+        source or _source(data_dir),
+        out,
+        payload_columns=["total_loan"],
+        key=lambda: amount_bucket("total_loan"),
+        key_type=T.LongType(),
+        max_files=max_files,
+        compact_every=compact_every,
+    )
     return counts.where(F.col("key").isNotNull()).select(
         F.col("key").alias("lo"), (F.col("key") + F.lit(1000)).alias("hi"), "count"
     )
@@ -274,7 +292,16 @@ def stream_employer_share(
 ) -> DataFrame:
     """Each employer type's share of current feed loans, kept up to date."""
     out = output_dir or new_output_dir(spark, "stream_employer_share")
-    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["employer_type"], lambda: F.col("employer_type"), T.StringType(), max_files, compact_every)
+    counts = run_keyed_counts(
+        spark,
+        source or _source(data_dir),
+        out,
+        payload_columns=["employer_type"],
+        key=lambda: F.col("employer_type"),
+        key_type=T.StringType(),
+        max_files=max_files,
+        compact_every=compact_every,
+    )
     total = F.sum("count").over(Window.partitionBy())
     return counts.select(F.col("key").alias("employer_type"), F.try_divide(F.col("count").cast("double"), total).alias("share"))
 
@@ -289,7 +316,16 @@ def stream_issuance_by_month(
 ) -> DataFrame:
     """Current feed loans per 30-day issue period; late loans keep their own month."""
     out = output_dir or new_output_dir(spark, "stream_issuance_by_month")
-    counts = run_keyed_counts(spark, source or _source(data_dir), out, ["issue_date"], lambda: month_index("issue_date"), T.IntegerType(), max_files, compact_every)
+    counts = run_keyed_counts(
+        spark,
+        source or _source(data_dir),
+        out,
+        payload_columns=["issue_date"],
+        key=lambda: month_index("issue_date"),
+        key_type=T.IntegerType(),
+        max_files=max_files,
+        compact_every=compact_every,
+    )
     return counts.select(F.col("key").alias("issue_month"), F.col("count").alias("loans"))
 
 
