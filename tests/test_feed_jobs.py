@@ -276,3 +276,19 @@ def test_feed_quality_by_file(spark, folder):
     expected = [(f, p[0], p[1], p[0] - p[1], p[2], p[3], p[4]) for f, p in per.items()]
     got = feed_jobs.feed_quality_by_file(spark, folder).collect()
     assert normalized(got) == normalized(expected)
+
+
+def test_ingest_resumes_after_a_stop_mid_write(spark, odd, tmp_path):
+    out = str(tmp_path / "ingest")
+    first = feed_jobs.ingest_loan_lines(spark, odd, out)
+    expected = normalized(first.collect())
+    quarantine_files = sorted(os.listdir(f"{out}/quarantine"))
+    # Leave the loan table as a stopped run would: no commit marker and a
+    # stray half-written part file.
+    loans_dir = f"{out}/loans"
+    os.remove(os.path.join(loans_dir, "_SUCCESS"))
+    with open(os.path.join(loans_dir, "part-99999-stopped.parquet"), "wb") as fh:
+        fh.write(b"PAR1 not a finished file")
+    again = feed_jobs.ingest_loan_lines(spark, odd, out)
+    assert normalized(again.collect()) == expected
+    assert sorted(os.listdir(f"{out}/quarantine")) == quarantine_files
