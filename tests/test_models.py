@@ -121,3 +121,14 @@ def test_model_feature_importance_covers_every_slot(spark, odd):
     assert all(r["importance"] >= 0 for r in rows)
     names = [r["feature"] for r in rows]
     assert names[0] == "total_loan" and names[4] == "class" and any(n.startswith("industry=") for n in names)
+
+
+def test_model_input_from_a_header_csv_export(spark, odd, tmp_path):
+    from lendkit.schema import LOAN_COLUMN_NAMES
+    from lendkit.sources.sinks import CSV_WRITE_OPTIONS
+
+    out = str(tmp_path / "export")
+    read_loans(spark, odd).select(*LOAN_COLUMN_NAMES).write.options(**{**CSV_WRITE_OPTIONS, "header": "true"}).csv(out)
+    from_csv = modeling.model_loans(spark, odd, loans_csv=out)
+    from_table = modeling.model_loans(spark, odd)
+    assert normalized(from_csv.collect()) == normalized(from_table.collect())
