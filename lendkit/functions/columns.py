@@ -1,7 +1,7 @@
 """Column expressions for loan fields.
 
 All of these are built from Spark's own functions, so they run inside the
-JVM under whole-stage code generation; none needs a Python UDF.  Each takes
+JVM (compiled by whole-stage code generation); none needs a Python UDF.  Each takes
 and returns a :class:`pyspark.sql.Column`.
 """
 

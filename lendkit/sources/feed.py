@@ -8,8 +8,8 @@ fields and its first field, ``loan_id``, is an integer.  Empty fields are
 missing values; a field that does not parse as its column's type is
 missing too; text is kept exactly as delivered.
 
-Parsing runs inside the JVM with Spark's own CSV reader (``from_csv``),
-so it stays in whole-stage code generation and needs no Python.
+Parsing runs inside the JVM with Spark's own CSV reader (``from_csv``)
+within the scan's whole-stage-generated stage; no Python is involved.
 """
 
 from __future__ import annotations
