@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendkit.llm.contamination import drop_contaminated
+from lendkit.llm.near_duplicates import keep_one_of_each_group
+from lendkit.llm.packing import pack_stage
+from lendkit.llm.personal_data import redact_stage
+from lendkit.llm.toxicity import drop_toxic
 from lendkit.session import new_output_dir
 from lendkit.sources.tables import read_table
 
-STAGES = []
+#: Each stage takes (spark, documents, folder of tables) and returns what it keeps.
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_duplicates", keep_one_of_each_group),
+    ("benchmark_decontamination", drop_contaminated),
+    ("personal_data", redact_stage),
+    ("packing", pack_stage),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
