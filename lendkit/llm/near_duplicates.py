@@ -8,9 +8,10 @@ a link at the threshold unseen once in 10**11 cases. In a tile, signatures of
 least one shingle that only one set has. Pairs that pass are settled by
 intersecting the sorted shingle arrays.
 
-First every set is compared with the smallest node of its tile only; that
-links groups of near copies without forming their pairs. Afterwards just the
-pairs between still separate components of a tile are formed.
+First every set is compared with one other only: of the smallest nodes of its
+tiles, the one with the fewest differing bits. That links groups of near copies
+without forming their pairs. Afterwards just the pairs between still separate
+components of a tile are formed.
 """
 
 from __future__ import annotations
@@ -92,22 +93,28 @@ def _linked_rows(percent: int):
     return run
 
 
+def _differing() -> Column:
+    """Parity bits in which the nodes x and y differ."""
+    return sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in BITS), F.lit(0))
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and parity bits of nodes x and y allow the similarity."""
-    differing = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in BITS), F.lit(0))
+    differing = _differing()
     total = F.col("x.n") + F.col("y.n")
     # common <= (total - differing) / 2 and 100 * common >= percent * (total - common)
     return ((100 + percent) * (total - differing) >= 2 * percent * total) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
 
 
-def link_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
+def link_documents(docs: DataFrame, size: int = 4, percent: int = 85, broadcast_rows: int = 200_000) -> DataFrame:
     """The component of every document under links of ``percent`` Jaccard similarity.
 
     Reads ``doc_id`` and ``text``; ASCII capitals are folded and words are runs
     without ASCII white space. A text with fewer than ``size`` words is one
     shingle. Returns per input row ``doc_id, n_shingles, component_id``, the
     smallest ``doc_id`` that links reach. Null and empty texts, which have no
-    shingles, keep their own id. Repeated rows share a component.
+    shingles, keep their own id. Repeated rows share a component. The ids of
+    texts to compare in full are broadcast only up to ``broadcast_rows``.
     """
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -118,14 +125,18 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     nodes = signed.where("n > 0").groupBy("node").agg(F.min(own).alias("source"), *[F.first(c).alias(c) for c in ("n", "keys", *BITS)])
     band = F.floor(F.log(F.col("n")) / -F.log(F.lit(percent / 100 - 0.01)))
     nodes = stored(spark, nodes.withColumn("band", band), "shingle_nodes")
-    tiles = nodes.select("node", "band", F.explode("keys").alias("key"))
+    met = Window.partitionBy("key")
+    tiles = nodes.select("node", "band", F.explode("keys").alias("key")).withColumn("n", F.count(F.lit(1)).over(met)).where("n > 1")
+    tiles = stored(spark, tiles.drop("n"), "shingle_keys")
     facts = nodes.select("node", "n", *BITS)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Pairs whose shingle sets are similar enough."""
         pairs = stored(spark, pairs.select("a", "b").distinct(), "shingle_pairs")
         used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = used.join(nodes.select("node", "source.*"), "node")
+        wanted = stored(spark, used.join(nodes.select("node", "source.*"), "node"), "shingle_sources")
+        if wanted.count() <= broadcast_rows:
+            wanted = F.broadcast(wanted)
         same = [texts["text_key"] == wanted["text_key"], texts["doc_id"].eqNullSafe(wanted["doc_id"])]
         found = texts.join(wanted, same).select("node", "text").mapInArrow(_set_rows(size), "node long, shingles array<long>").dropDuplicates(["node"])
         left, right = found.toDF("a", "left"), found.toDF("b", "right")
@@ -134,6 +145,7 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     heads = tiles.groupBy("key", "band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last")
     spokes = tiles.join(heads, ["key", "band"]).where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     near = spokes.join(facts.alias("x"), F.col("a") == F.col("x.node")).join(facts.alias("y"), F.col("b") == F.col("y.node")).where(_may_link(percent))
+    near = near.groupBy("b").agg(F.min(F.struct(_differing().alias("bits"), "a")).alias("nearest")).select("nearest.a", "b")
     links = stored(spark, verified(near), "shingle_links")
     roots = components(spark, links)
 
@@ -141,10 +153,11 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     labelled = tiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     wide = labelled.select("node", "root", "key", "band", F.lit(True).alias("own")).union(labelled.select("node", "root", "key", F.col("band") - 1, F.lit(False)))
     split = wide.groupBy("key", "band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key", "band")
-    open_tiles = stored(spark, wide.join(split, ["key", "band"]).join(facts, "node"), "shingle_tiles")
+    open_tiles = wide.join(split, ["key", "band"]).join(facts, "node")
+    open_tiles = stored(spark, open_tiles, "shingle_tiles")
     across = (F.col("x.root") != F.col("y.root")) & F.col("x.own") & (~F.col("y.own") | (F.col("x.node") < F.col("y.node")))
     rest = open_tiles.alias("x").join(open_tiles.alias("y"), ["key", "band"]).where(across & _may_link(percent))
-    more = verified(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
+    more = stored(spark, verified(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))), "shingle_links")
     roots = components(spark, links.union(more))
 
     grouped = nodes.select("node", F.col("source.doc_id").alias("least")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

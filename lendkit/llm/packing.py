@@ -16,6 +16,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,9 +52,15 @@ class WordIds(dict):
         return packed
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """Kept between the tasks of one Python worker, with the words it has seen."""
+    return WordIds(definition)
+
+
 def _pieces(definition: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ranks = WordIds(definition), Counter()
+        words, ranks = word_ids(definition), Counter()
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows, docs, kept = [], [], []

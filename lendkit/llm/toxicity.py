@@ -17,6 +17,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -128,7 +129,7 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     return ToxicityModel(toxic_part, ordinary_part, tuple(weights), threshold)
 
 
-def learn(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000, longest: int = 20_000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1000, longest: int = 20_000) -> ToxicityModel:
     """Fit on at most ``texts_per_label`` toxic and three times as many ordinary texts.
 
     The sample is fixed by a hash of ``doc_id``; texts over ``longest``
@@ -142,12 +143,18 @@ def learn(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000, longe
     return fit([r.text for r in sample if r.toxic == 1], [r.text for r in sample if r.toxic == 0])
 
 
+@lru_cache(maxsize=1)
+def _scorer(model: ToxicityModel) -> Distances:
+    """Kept between the tasks of one Python worker, with the windows it has seen."""
+    return Distances(model.toxic, model.ordinary, list(model.weights))
+
+
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of a text column; 0.5 is the threshold, null counts as empty text."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights = Distances(model.toxic, model.ordinary, list(model.weights))
+        weights = _scorer(model)
         for texts in batches:
             sums = [sum(map(weights.__getitem__, _windows(t or ""))) for t in texts]
             yield pd.Series([1 / (1 + math.exp(min(50.0, model.threshold - s))) for s in sums], dtype="float64")
