@@ -8,8 +8,8 @@ a link at the threshold unseen once in 10**11 cases. In a tile, signatures of
 least one shingle that only one set has. Pairs that pass are settled by
 intersecting the sorted shingle arrays.
 
-First every set is compared with one other only: of the smallest nodes of its
-tiles, the one with the fewest differing bits. That links groups of near copies
+First every set is compared with at most four others: each tile names a few
+heads, and of those a set meets, it takes the ones with the fewest differing bits. That links groups of near copies
 without forming their pairs. Afterwards just the pairs between still separate
 components of a tile are formed.
 """
@@ -27,7 +27,7 @@ from lendkit.llm.graphs import components, stored
 from lendkit.llm.words import BASE, SPACED, U64, Words, mix, rolling, word_slices
 from lendkit.sources.tables import read_table
 
-PAIRS = 20
+PAIRS, HEADS = 20, 8
 BITS = [f"bits{i}" for i in range(8)]
 MULTIPLIERS = mix(np.arange(1, 2 * PAIRS + 1, dtype=U64) * U64(BASE)) | U64(1)
 
@@ -133,7 +133,7 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85, broadcast_
     def verified(pairs: DataFrame) -> DataFrame:
         """Pairs whose shingle sets are similar enough."""
         pairs = stored(spark, pairs.select("a", "b").distinct(), "shingle_pairs")
-        used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        used = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
         wanted = stored(spark, used.join(nodes.select("node", "source.*"), "node"), "shingle_sources")
         if wanted.count() <= broadcast_rows:
             wanted = F.broadcast(wanted)
@@ -142,10 +142,13 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85, broadcast_
         left, right = found.toDF("a", "left"), found.toDF("b", "right")
         return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_linked_rows(percent), "a long, b long")
 
-    heads = tiles.groupBy("key", "band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last")
-    spokes = tiles.join(heads, ["key", "band"]).where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    # The first node in each of several fixed orders.
+    firsts = F.array(*[F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(HEADS)])
+    heads = tiles.groupBy("key", "band").agg(F.array_distinct(firsts).alias("heads")).where("size(heads) > 1")
+    spokes = tiles.join(heads, ["key", "band"]).select("node", F.explode("heads").alias("head")).where("node <> head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
     near = spokes.join(facts.alias("x"), F.col("a") == F.col("x.node")).join(facts.alias("y"), F.col("b") == F.col("y.node")).where(_may_link(percent))
-    near = near.groupBy("b").agg(F.min(F.struct(_differing().alias("bits"), "a")).alias("nearest")).select("nearest.a", "b")
+    nearest = Window.partitionBy("b").orderBy("bits", "a")
+    near = near.select("a", "b", _differing().alias("bits")).withColumn("turn", F.row_number().over(nearest)).where("turn <= 4")
     links = stored(spark, verified(near), "shingle_links")
     roots = components(spark, links)
 
