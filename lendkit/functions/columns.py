@@ -37,11 +37,12 @@ def amount_bucket(c: Column | str, width: int = 1000) -> Column:
     """Lower edge of the amount's bucket: round half to even, then floor to ``width``.
 
     999.5 rounds to 1000 and lands in the 1000 bucket; -0.5 rounds to 0;
-    -0.6 rounds to -1 and lands in the -1000 bucket.  Null or NaN gives null.
+    -0.6 rounds to -1 and lands in the -1000 bucket.  Null, NaN and amounts
+    whose bucket is beyond a 64-bit integer give null.
     """
     c = _col(c).cast("double")
     rounded = F.bround(c, 0)
-    return F.when(c.isNull() | F.isnan(c), F.lit(None).cast("bigint")).otherwise(
+    return F.when(c.isNull() | F.isnan(c) | (F.abs(c) >= 9e18), F.lit(None).cast("bigint")).otherwise(
         (F.floor(rounded / F.lit(width)) * F.lit(width)).cast("bigint")
     )
 

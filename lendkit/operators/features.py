@@ -70,6 +70,10 @@ def assembler_inputs() -> list[str]:
     )
 
 
+#: Stands for empty text inside Spark ML, whose attribute names cannot be empty.
+EMPTY_TEXT = "\u0000"
+
+
 def category_index_table(loans: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """``column_name, value, count, index`` for every value of each column.
 
@@ -112,7 +116,8 @@ def derive_model_inputs(loans: DataFrame) -> DataFrame:
         month_index("issue_date", issue_type).alias("issue_month"),
         *[F.col(c).cast(LOAN_SCHEMA[c].dataType) for c in TRAILING_NUMERIC],
     )
-    return fill_missing(derived)
+    filled = fill_missing(derived)
+    return filled.withColumns({c: F.when(F.col(c) == "", EMPTY_TEXT).otherwise(F.col(c)) for c in CATEGORICAL_COLUMNS})
 
 
 @dataclass
@@ -135,7 +140,7 @@ class FeatureModel:
 def _indexers(labels: dict[str, list[str]]) -> list[StringIndexerModel]:
     """One fitted indexer per categorical column, from its labels in index order."""
     return [
-        StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=_idx(c), handleInvalid="keep")
+        StringIndexerModel.from_labels([v or EMPTY_TEXT for v in labels[c]], inputCol=c, outputCol=_idx(c), handleInvalid="keep")
         for c in CATEGORICAL_COLUMNS
     ]
 

@@ -37,7 +37,6 @@ def work_dir(spark: SparkSession) -> str:
         )
     path = tempfile.mkdtemp(prefix="lendkit-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return spark.sparkContext.getCheckpointDir() or path
 
 

@@ -28,6 +28,12 @@ _MAX_COLUMNS = 20480
 
 _CORRUPT = "_malformed"
 
+_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"(?=,|$)'
+
+# Spellings that Java reads as numbers but a data file does not mean as such:
+# type suffixes (12d) and hexadecimal (0x1p3).
+_JAVA_NUMBER = r"(?i)^\s*[-+]?(?:0x.*|.*[0-9.][df])\s*$"
+
 _CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -54,21 +60,21 @@ def _comma_count(text: Column) -> Column:
 
 
 def _parseable(text: Column) -> Column:
-    """True when the line can hold 42 fields and will not overflow the reader.
+    """True when the line has exactly 42 fields, however long it is.
 
-    Fields are separated by unquoted commas, so a line with fewer than 41
-    commas cannot have 42 fields.  A line with very many commas is parsed
-    only if, with its quoted sections removed, exactly 41 commas remain.
+    A quote opens a quoted field only at the field's start; commas count
+    once such fields are taken out.  Other lines never reach the CSV reader,
+    which fails the task beyond its column limit.
     """
-    commas = _comma_count(text)
-    unquoted = _comma_count(F.regexp_replace(text, '"[^"]*"', ""))
-    return (commas >= N_FIELDS - 1) & ((commas < _MAX_COLUMNS - 1) | (unquoted == N_FIELDS - 1))
+    return _comma_count(F.regexp_replace(text, _QUOTED_FIELD, "$1")) == N_FIELDS - 1
 
 
 def typed_field(raw: Column, dtype: T.DataType) -> Column:
     """Type one text field; text that does not parse as the type gives null."""
     if isinstance(dtype, T.StringType):
         return raw
+    if isinstance(dtype, T.NumericType):
+        raw = F.when(~raw.rlike(_JAVA_NUMBER), raw)
     return raw.try_cast(dtype)
 
 

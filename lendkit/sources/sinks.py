@@ -20,8 +20,12 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "header": "false",
+    "lineSep": "\n",
 }
 
+# Fields may hold line feeds; with a fixed separator every other character is plain text.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true"}
+
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headerless CSV parts; fails if ``path`` exists."""
@@ -30,7 +34,7 @@ def sink_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`sink_csv`."""
-    return spark.read.options(**CSV_WRITE_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def sink_ranked_text(df: DataFrame, path: str, key: str, count: str, order: list) -> None:
@@ -38,16 +42,21 @@ def sink_ranked_text(df: DataFrame, path: str, key: str, count: str, order: list
 
     The global sort range-partitions the rows, so part files taken in name
     order list the keys in rank order.  A null key is written as empty text.
+    A line feed in a key is written as ``\\n`` and a backslash as two.
     """
-    line = F.concat(F.coalesce(F.col(key), F.lit("")), F.lit("\t"), F.col(count).cast("string"))
-    df.orderBy(*order).select(line.alias("value")).write.mode("errorifexists").text(path)
+    escaped = F.replace(F.replace(F.col(key), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+    line = F.concat(F.coalesce(escaped, F.lit("")), F.lit("\t"), F.col(count).cast("string"))
+    df.orderBy(*order).select(line.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_ranked_text(spark: SparkSession, path: str, key: str = "key", count: str = "count") -> DataFrame:
     """Read back ``key<TAB>count`` lines; an empty key is null."""
-    raw = spark.read.text(path)
-    k = F.regexp_extract("value", r"^(.*)\t(\d+)$", 1)
-    n = F.regexp_extract("value", r"^(.*)\t(\d+)$", 2)
+    raw = spark.read.text(path, lineSep="\n")
+    n = F.substring_index("value", "\t", -1)
+    k = F.substr("value", F.lit(1), F.length("value") - F.length(n) - 1)
+    # Escaped backslashes are set aside, so that what is left of "\\n" is a line feed.
+    parts = F.transform(F.split(k, r"\\\\", -1), lambda x: F.replace(x, F.lit("\\n"), F.lit("\n")))
+    k = F.array_join(parts, "\\")
     return raw.select(F.when(k == "", None).otherwise(k).alias(key), n.cast("bigint").alias(count))
 
 

@@ -30,7 +30,6 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         ckpt = str(tmp_path_factory.mktemp("checkpoints"))
         session.sparkContext.setCheckpointDir(ckpt)
-        session.conf.set("spark.checkpoint.dir", ckpt)
     yield session
     session.stop()
 
