@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from lendkit.functions.columns import arrival_day, file_date, fold_case, interest_payable, tenure_years
 from lendkit.operators.aggregates import add_share, amount_histogram, count_by_key, rank_by_count
-from lendkit.schema import LOAN_COLUMN_NAMES
-from lendkit.session import new_output_dir, path_exists
+from lendkit.schema import LOAN_COLUMN_NAMES, LOAN_LINES_SCHEMA
+from lendkit.session import list_dir_names, new_output_dir, path_exists
 from lendkit.sources.feed import current_feed_loans, drop_carriage_return, latest_per_loan, parse_lines, valid_loan_rows
 from lendkit.sources.sinks import (
     read_csv_sink,
@@ -43,36 +43,55 @@ def parse_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_loan_rows(read_loan_lines(spark, data_dir))
 
 
-def _write_once(df: DataFrame, path: str) -> None:
-    """Write a table unless a completed copy is already there.
+def _numbered(spark: SparkSession, path: str, finished: bool = True) -> list[int]:
+    """Numbers of the ``run=<n>`` folders in ``path``; a stopped write leaves no ``_SUCCESS`` marker."""
+    names = [n for n in list_dir_names(spark, path) if n.startswith("run=")]
+    return [int(n[4:]) for n in names if not finished or path_exists(spark, f"{path}/{n}/_SUCCESS")]
 
-    Spark's commit protocol publishes a folder (and its ``_SUCCESS``
-    marker) only when every task has finished, so a run stopped part-way
-    leaves no marker and the rerun rewrites the folder from the start.
+
+def ingested_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every line that :func:`ingest_loan_lines` has judged under this folder.
+
+    Typed loan columns for valid lines; ``line`` and ``reason`` for the
+    others, which are the quarantine (``where("not valid")``). ``run`` is
+    the number of the call that took the line in.
     """
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+    parsed = parse_lines(spark.createDataFrame([], LOAN_LINES_SCHEMA))
+    schema = T.StructType([*parsed.schema.fields, T.StructField("delivery", T.LongType()), T.StructField("run", T.IntegerType())])
+    runs = _numbered(spark, f"{output_dir}/lines")
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{output_dir}/lines").where(F.col("run").isin(runs))
 
 
 def ingest_loan_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed into a typed, de-duplicated loan table and a quarantine.
 
-    Writes ``quarantine`` (``line_id, file_name, received_at, line,
-    reason`` of every invalid line) and ``loans`` (one row per current feed
-    loan, with the kept line's ``line_id`` and ``received_at``) under the
-    output folder.  Rerunning with the same output folder resumes: finished
-    tables are kept, unfinished ones are rewritten, so no line is lost or
-    stored twice.
+    Each call takes in the lines that no earlier call with the same output
+    folder has stored: they are parsed once and written to ``lines``, split
+    into valid and quarantined ones (see :func:`ingested_lines`). The loan
+    table, one row per current feed loan with the kept line's ``line_id``
+    and ``received_at``, is then the last finished one brought up to date
+    with the valid lines stored since. A call that stops part-way leaves
+    folders without a marker, which later calls pass over, so every line
+    ends up in exactly one of the two tables whenever it arrived.
     """
     out = _out(spark, output_dir, "ingest_loan_lines")
-    parsed = parse_lines(read_loan_lines(spark, data_dir))
-    _write_once(
-        parsed.where(~F.col("valid")).select("line_id", "file_name", "received_at", "line", "reason"),
-        f"{out}/quarantine",
-    )
-    rows = parsed.where("valid").select("line_id", "received_at", *LOAN_COLUMN_NAMES)
-    _write_once(latest_per_loan(rows).select(*LOAN_COLUMN_NAMES, "line_id", "received_at"), f"{out}/loans")
-    return spark.read.parquet(f"{out}/loans")
+    run = 1 + max(_numbered(spark, f"{out}/lines", False) + _numbered(spark, f"{out}/loans", False), default=0)
+    lines = read_loan_lines(spark, data_dir).withColumn("delivery", F.xxhash64("file_name", "received_at", "line"))
+    if _numbered(spark, f"{out}/lines"):
+        seen = ingested_lines(spark, out).select(F.col("line_id").alias("_id"), F.col("delivery").alias("_delivery"))
+        lines = lines.join(seen, F.col("line_id").eqNullSafe(F.col("_id")) & (F.col("delivery") == F.col("_delivery")), "left_anti")
+    parsed = parse_lines(lines).withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    parsed.write.partitionBy("valid").parquet(f"{out}/lines/run={run}")
+
+    kept = [*LOAN_COLUMN_NAMES, "line_id", "received_at"]
+    before = max(_numbered(spark, f"{out}/loans"), default=0)
+    rows = ingested_lines(spark, out).where(F.col("valid") & (F.col("run") > before)).select(*kept)
+    if before:
+        rows = rows.unionByName(spark.read.parquet(f"{out}/loans/run={before}"))
+    latest_per_loan(rows).select(*kept).write.parquet(f"{out}/loans/run={run}")
+    return spark.read.parquet(f"{out}/loans/run={run}")
 
 
 def merged_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:

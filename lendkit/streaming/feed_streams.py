@@ -375,21 +375,27 @@ def stream_ingest_loan_lines(
 ) -> DataFrame:
     """Continuously upsert each loan's latest delivery into the loan table; quarantine bad lines.
 
-    Two queries share the source: one appends invalid lines with their
-    reason to ``quarantine`` (Spark's exactly-once file sink), the other
-    merges each batch into ``versions``, the loan table kept as one folder
-    of changed loans per batch.  Reading it takes, per loan, the newest
-    version (merge-on-read).
+    One query reads the source, so a line is judged once and reaches either
+    table in the same batch: ``quarantine`` takes the invalid lines with
+    their reason, and ``versions`` the changed loans, one folder per batch
+    each. Reading the loan table takes, per loan, the newest version
+    (merge-on-read).
     """
     out = output_dir or new_output_dir(spark, "stream_ingest_loan_lines")
-    src = source or _source(data_dir)
-    parsed = parse_lines(read_feed_stream(spark, src, max_files))
-    bad = parsed.where(~F.col("valid")).select("line_id", "file_name", "received_at", "line", "reason")
-    _run(bad.writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{out}/checkpoint_quarantine")
-
     payload = [c for c in LOAN_COLUMN_NAMES if c != "loan_id"]
-    stream = parsed.where("valid").select("line_id", "received_at", *LOAN_COLUMN_NAMES)
-    _run(stream.writeStream.foreachBatch(_merging_writer(out, payload, lambda changes, batch_id: None, compact_every)), f"{out}/checkpoint_loans")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bad = lines.where(~F.col("valid")).select("line_id", "file_name", "received_at", "line", "reason")
+            bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+            loans = lines.where("valid").select("line_id", "received_at", *LOAN_COLUMN_NAMES)
+            merge_versions(loans, batch_id, f"{out}/versions", payload, compact_every)[1].unpersist()
+        finally:
+            lines.unpersist()
+
+    parsed = parse_lines(read_feed_stream(spark, source or _source(data_dir), max_files))
+    _run(parsed.writeStream.foreachBatch(write), f"{out}/checkpoint")
     return read_loan_table(spark, f"{out}/versions")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from conftest import data_root, normalized
 from lendkit.plans import feed_jobs
-from lendkit.schema import LOAN_COLUMNS
+from lendkit.schema import LOAN_COLUMNS, LOAN_LINES_SCHEMA
 from lendkit.sources.feed import parse_lines
 
 
@@ -217,7 +217,7 @@ def test_ingest_loan_lines_and_resume(spark, folder, tmp_path):
     out = str(tmp_path / "ingest")
     got = feed_jobs.ingest_loan_lines(spark, folder, out).collect()
     assert normalized(got) == normalized(expected)
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    quarantined = feed_jobs.ingested_lines(spark, out).where("not valid").count()
     assert quarantined + sum(1 for _, _, _, ln in feed_lines(folder) if python_parse(ln) is not None) == len(feed_lines(folder))
     again = feed_jobs.ingest_loan_lines(spark, folder, out).collect()
     assert normalized(again) == normalized(expected)
@@ -281,14 +281,38 @@ def test_feed_quality_by_file(spark, folder):
 def test_ingest_resumes_after_a_stop_mid_write(spark, odd, tmp_path):
     out = str(tmp_path / "ingest")
     first = feed_jobs.ingest_loan_lines(spark, odd, out)
-    expected = normalized(first.collect())
-    quarantine_files = sorted(os.listdir(f"{out}/quarantine"))
+    expected, stored = normalized(first.collect()), feed_jobs.ingested_lines(spark, out).count()
     # Leave the loan table as a stopped run would: no commit marker and a
     # stray half-written part file.
-    loans_dir = f"{out}/loans"
+    loans_dir = f"{out}/loans/run=1"
     os.remove(os.path.join(loans_dir, "_SUCCESS"))
     with open(os.path.join(loans_dir, "part-99999-stopped.parquet"), "wb") as fh:
         fh.write(b"PAR1 not a finished file")
     again = feed_jobs.ingest_loan_lines(spark, odd, out)
     assert normalized(again.collect()) == expected
-    assert sorted(os.listdir(f"{out}/quarantine")) == quarantine_files
+    assert feed_jobs.ingested_lines(spark, out).count() == stored
+
+
+@pytest.mark.parametrize("stopped", ["lines", "loans", None])
+def test_ingest_takes_in_lines_that_arrive_between_calls(spark, tmp_path, stopped):
+    def line(loan: int, industry: str) -> str:
+        return ",".join([str(loan), *(industry if name == "industry" else "" for name, _ in LOAN_COLUMNS[1:])])
+
+    def deliver(part: int, *texts: str) -> None:
+        # Lines made up for the test.
+        at = datetime.datetime(2020, 1, part)
+        rows = [(10 * part + i, "orig_20200101_b1.csv", at, t) for i, t in enumerate(texts)]
+        spark.createDataFrame(rows, LOAN_LINES_SCHEMA).write.mode("append").parquet(str(tmp_path / "loan_lines.parquet"))
+
+    out = str(tmp_path / "ingest")
+    deliver(1, line(1, "old"), line(2, "kept"), "broken")
+    feed_jobs.ingest_loan_lines(spark, str(tmp_path), out)
+    if stopped:
+        os.remove(f"{out}/{stopped}/run=1/_SUCCESS")
+    deliver(2, line(1, "new"), line(3, "late"), "broken again")
+    for _ in range(2):
+        loans = feed_jobs.ingest_loan_lines(spark, str(tmp_path), out)
+        assert sorted((r.loan_id, r.industry, r.line_id) for r in loans.collect()) == [(1, "new", 20), (2, "kept", 11), (3, "late", 21)]
+        judged = feed_jobs.ingested_lines(spark, out)
+        assert sorted(r.line_id for r in judged.where("valid").collect()) == [10, 11, 20, 21]
+        assert sorted((r.line_id, r.line) for r in judged.where("not valid").collect()) == [(12, "broken"), (22, "broken again")]
