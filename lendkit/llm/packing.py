@@ -10,6 +10,7 @@ fits; shorter ones then fill the tightest gap that takes them.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, bisect_right, insort
@@ -32,19 +33,53 @@ END_OF_DOCUMENT = 1
 PLACES = "length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
 
 
+#: How word tokenizers split a text: contractions, letters, single digits, other signs.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def splits_words(definition: str) -> bool:
+    """Whether a tokenizer folds capitals, drops white space and splits by ``WORD_PATTERN``."""
+    parts = json.loads(definition)
+    first = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+    folds = {"type": "Lowercase"} in (parts.get("normalizer") or {}).get("normalizers", [])
+    return folds and first.get("pattern") == {"Regex": WORD_PATTERN} and first.get("behavior") == "Removed"
+
+
+def _packed(ids: list[int]) -> bytes:
+    return b"".join([i.to_bytes(4, "little") for i in ids])
+
+
 class WordIds(dict):
     """Token ids, as little-endian 32-bit integers, of words between white space.
 
-    The tokenizer drops white space, so a text's ids are those of its words.
+    With a tokenizer that splits words, a text's ids are those of its words,
+    and most words are looked up without capitals and closing punctuation.
+    Other tokenizers are given whole texts.
     """
 
-    def __init__(self, definition: str, entries: int = 400_000) -> None:
+    def __init__(self, definition: str, entries: int = 800_000) -> None:
         super().__init__()
         self.tokenizer, self.entries = Tokenizer.from_str(definition), entries
+        self.model, self.by_word = self.tokenizer.model, splits_words(definition)
+
+    def of_text(self, text: str) -> bytes:
+        if self.by_word:
+            return b"".join(map(self.__getitem__, text.encode().split()))
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        stem = word.rstrip(b".,;:!?")
+        if stem != word and stem[-1:].isalnum():
+            packed = self[stem] + self[word[len(stem) :]]
+        elif word.isalpha():
+            # ASCII letters alone are one word to the model, which needs no preparation.
+            small = word.lower()
+            if small != word:
+                packed = self[small]
+            else:
+                packed = _packed([t.id for t in self.model.tokenize(word.decode())])
+        else:
+            packed = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if len(word) <= 64:
             if len(self) >= self.entries:
                 self.clear()
@@ -65,7 +100,7 @@ def _pieces(definition: str, capacity: int, keep_ids: bool):
         for batch in batches:
             rows, docs, kept = [], [], []
             for i, text in enumerate(batch["text"]):
-                ids = b"".join(map(words.__getitem__, (text.as_py() or "").encode().split())) + END_OF_DOCUMENT.to_bytes(4, "little")
+                ids = words.of_text(text.as_py() or "") + END_OF_DOCUMENT.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     length = len(own) // 4
