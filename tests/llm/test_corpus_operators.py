@@ -154,6 +154,21 @@ def test_toxicity_on_held_out_documents(spark, sf01):
     assert counts[1, 1] >= 0.85 * (counts[1, 0] + counts[1, 1]) and counts[0, 1] <= 0.02 * counts[0, 0]
 
 
+def test_toxicity_does_not_grow_with_length(spark, sf01):
+    """Each long text joins all labelled texts of one kind."""
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    joined = docs.join(labels, "doc_id").groupBy("toxic").agg(F.array_join(F.collect_list("text"), " ").alias("text"))
+    model = toxicity.learn(docs, labels)
+    assert rows(joined.select("toxic", toxicity.toxicity(F.col("text"), model) >= 0.5), "*") == [(0, False), (1, True)]
+
+
+def test_toxicity_is_learned_from_long_texts(spark):
+    """The texts are made up; each has over 20,000 characters."""
+    docs = spark.createDataFrame([(i, f"text {i} " + ("nasty words " if i % 2 else "quiet river ") * 2000) for i in range(40)], "doc_id long, text string")
+    model = toxicity.learn(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert docs.where((toxicity.toxicity(F.col("text"), model) >= 0.5) != (F.col("doc_id") % 2 == 1)).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
