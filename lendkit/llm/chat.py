@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 @dataclass(frozen=True)
@@ -28,16 +29,18 @@ class ListLayout:
     def paths(self) -> list[str]:
         return [self.items, f"{self.items}[].{self.role}", f"{self.items}[].{self.text}"]
 
-    def turns(self, record: Column) -> Column:
-        parsed = F.from_json(record, f"`{self.items}` array<struct<`{self.role}`:string,`{self.text}`:string>>")[self.items]
+    def schema(self) -> str:
+        return f"`{self.items}` array<struct<`{self.role}`:string,`{self.text}`:string>>"
 
+    def turns(self, record: Column) -> Column:
+        """Turns of a record given as a struct."""
         def turn(x: Column) -> Column:
             role = x[self.role]
             for name, known in self.roles.items():
                 role = F.when(x[self.role] == name, known).otherwise(role)
             return _turn(role, x[self.text])
 
-        return F.transform(parsed, turn)
+        return F.transform(record[self.items], turn)
 
 
 @dataclass(frozen=True)
@@ -50,10 +53,13 @@ class FlatLayout:
     def paths(self) -> list[str]:
         return [*self.question, self.answer]
 
+    def schema(self) -> str:
+        return ", ".join(f"`{f}` string" for f in self.paths())
+
     def turns(self, record: Column) -> Column:
-        parsed = F.from_json(record, ", ".join(f"`{f}` string" for f in self.paths()))
-        asked = F.array_join(F.filter(F.array(*[parsed[f] for f in self.question]), lambda x: x != ""), "\n\n")
-        return F.array(_turn(F.lit("user"), asked), _turn(F.lit("assistant"), parsed[self.answer]))
+        """Turns of a record given as a struct."""
+        asked = F.array_join(F.filter(F.array(*[record[f] for f in self.question]), lambda x: x != ""), "\n\n")
+        return F.array(_turn(F.lit("user"), asked), _turn(F.lit("assistant"), record[self.answer]))
 
 
 LAYOUTS = (
@@ -66,6 +72,9 @@ LAYOUTS = (
     FlatLayout(("question",), "answer"),
 )
 
+#: Without it, a record with a string of over 20 million characters would be null.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 ESCAPE = "\x1b"
 OPEN, CLOSE, OPEN_LEARNED, CLOSE_LEARNED = "[INST]", "[/INST]", "<s>", "</s>"
 #: What each string becomes inside a role or text; the escape character comes first.
@@ -82,7 +91,7 @@ def fingerprint(record: Column, layouts: tuple[ListLayout | FlatLayout, ...] = L
     known = sorted({p for x in layouts for p in x.paths()})
     paths = [F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))]
     for name in lists:
-        keys = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
+        keys = F.map_keys(F.get(F.from_json(record, f"`{name}` array<map<string,string>>", ANY_LENGTH)[name], F.lit(0)))
         paths.append(F.coalesce(_prefixed(keys, f"{name}[]."), F.array().cast("array<string>")))
     return F.xxhash64(F.array_join(F.array_sort(F.array_intersect(F.concat(*paths), F.array(*map(F.lit, known)))), "|"))
 
@@ -96,10 +105,21 @@ def canonical_turns(record: Column, layouts: tuple[ListLayout | FlatLayout, ...]
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in reversed(layouts):
         own = F.xxhash64(F.lit("|".join(sorted(layout.paths()))))
-        turns = F.when(fingerprint(record, layouts) == own, layout.turns(record)).otherwise(turns)
+        turns = F.when(fingerprint(record, layouts) == own, layout.turns(F.from_json(record, layout.schema(), ANY_LENGTH))).otherwise(turns)
     return turns
 
 
+def column_turns(rows: DataFrame, layouts: tuple[ListLayout | FlatLayout, ...] = LAYOUTS) -> Column:
+    """Turns (role, text) of a table whose columns follow a known layout, told by their names as in a fingerprint."""
+    paths = set(rows.columns)
+    for column in rows.schema:
+        if isinstance(column.dataType, ArrayType) and isinstance(column.dataType.elementType, StructType):
+            paths |= {f"{column.name}[].{name}" for name in column.dataType.elementType.names}
+    paths &= {p for x in layouts for p in x.paths()}
+    layout = next(x for x in layouts if set(x.paths()) == paths)
+    return layout.turns(F.struct(*[x for x in rows.columns if x in paths]))
+
+
 def _escape(text: Column) -> Column:
     for plain, code in ESCAPED.items():
         text = F.replace(text, F.lit(plain), F.lit(code))
@@ -148,8 +168,7 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     """
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
     grouped = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(said)).alias("messages"))
-    records = grouped.select("conv_id", F.to_json(F.struct("messages")).alias("record"))
-    return records.select("conv_id", canonical_turns(F.col("record")).alias("turns")).select("conv_id", formatted(F.col("turns")).alias("formatted"))
+    return grouped.select("conv_id", column_turns(grouped).alias("turns")).select("conv_id", formatted(F.col("turns")).alias("formatted"))
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:

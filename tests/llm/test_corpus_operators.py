@@ -135,6 +135,17 @@ def test_layouts_become_turns(spark, record, expected):
     assert got == expected if got is None else [tuple(t) for t in got] == expected
 
 
+def test_very_long_turns_are_kept(spark):
+    """The turns are made up; one has 21 million characters."""
+    rows = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "a")], "conv_id long, turn long, role string, text string")
+    rows = rows.withColumn("text", F.when(F.col("turn") == 1, F.repeat("text", F.lit(21_000_000))).otherwise(F.col("text")))
+    assert chat.conversation_digests(rows).select("n_turns", "loss_chars").first() == (2, 21_000_000)
+    said = F.struct(F.lit("assistant").alias("role"), F.col("text").alias("content"))
+    record = F.to_json(F.struct(F.array(said, said).alias("messages")))
+    sizes = F.transform(chat.canonical_turns(record), lambda t: F.length(t["text"]))
+    assert rows.where("turn = 1").select(sizes).first()[0] == [21_000_000] * 2
+
+
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
     vectors = [(i * 50, [float(i % 3), 1.0]) for i in range(30)] + [(100, [1.0, 1.0]), (7, None), (8, [None, 1.0]), (9, [float("nan"), 0.0]), (None, [1.0, 1.0]), (3, [])]
     valid = [(i, [int(1024 * c) for c in v]) for i, v in vectors if i is not None and v is not None and all(c is not None and c == c for c in v)]
