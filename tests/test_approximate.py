@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_root
+from comparing import data_root
 from lendkit.plans import book_reports, scorecards
 
 

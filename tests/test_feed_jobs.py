@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from conftest import data_root, normalized
+from comparing import data_root, normalized
 from lendkit.plans import feed_jobs
 from lendkit.schema import LOAN_COLUMNS, LOAN_LINES_SCHEMA
 from lendkit.sources.feed import parse_lines

@@ -11,7 +11,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import normalized
+from comparing import normalized
 from lendkit.operators.features import FEATURE_SOURCE_COLUMNS, feature_moments, fit_features, split_assignment
 from lendkit.operators.dedup import unique_loans
 from lendkit.plans import book_reports, modeling

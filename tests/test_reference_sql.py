@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_root, normalized
+from comparing import data_root, normalized
 from lendkit.plans.oracles import oracle_queries
 
 TABLES = ["loans", "loan_lines", "scorecard_results", "grade_scale", "embeddings"]

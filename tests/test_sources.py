@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from conftest import normalized
+from comparing import normalized
 from lendkit.operators.aggregates import amount_bands, row_count
 from lendkit.schema import LOAN_COLUMN_NAMES, LOAN_SCHEMA
 from lendkit.sources.delimited import project_fields, scan_csv_with_header, scan_delimited, split_fields

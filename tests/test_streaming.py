@@ -13,7 +13,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root, normalized
+from comparing import data_root, normalized
 from lendkit.plans import feed_jobs
 from lendkit.streaming import feed_streams
 
