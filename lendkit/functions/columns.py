@@ -56,6 +56,16 @@ def bucket_label(lo: Column | str, hi: Column | str, style: str = "paren") -> Co
     )
 
 
+def edges_below(edges: Column | str, value: Column | str, most: int) -> Column:
+    """How many of the ascending ``edges`` (an array of at most ``most``) are smaller than ``value``.
+
+    A binary search: each step doubles down on half of the edges that are left.
+    """
+    edges, value = _col(edges), _col(value)
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(max(1, most.bit_length())))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: found + F.when(F.get(edges, found + step - 1) < value, step).otherwise(0))
+
+
 def amount_band(c: Column | str, lo: float = 0.0, width: float = 2000.0, n: int = 20) -> Column:
     """Band number 1..n of the raw amount on ``[lo + width*(b-1), lo + width*b)``.
 
@@ -96,6 +106,36 @@ def parse_issue_date(c: Column | str, dtype: T.DataType | None = None) -> Column
     return F.when(c.rlike(_YMD_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
+def credit_month(c: Column | str) -> Column:
+    """First day of a month such as ``Aug-2001``, or with the year first, ``1-Aug`` or ``98-Aug``.
+
+    Months are English abbreviations in any letter case.  Years before the
+    month have one or two digits: up to 19 they are in the 2000s, else in the
+    1900s.  Anything else gives null.
+    """
+    c = _col(c)
+    month_first = r"^([A-Za-z]{3})-([0-9]{4})$"
+    year_first = r"^([0-9]{1,2})-([A-Za-z]{3})$"
+    short = F.regexp_extract(c, year_first, 1).try_cast("int")
+    year = F.when(short <= 19, short + 2000).otherwise(short + 1900).cast("string")
+    text = F.when(c.rlike(month_first), F.concat(F.lit("1-"), c)).when(
+        c.rlike(year_first), F.concat(F.lit("1-"), F.regexp_extract(c, year_first, 2), F.lit("-"), year)
+    )
+    return F.try_to_date(F.initcap(F.replace(text, F.lit("-"), F.lit(" "))), "d MMM yyyy")
+
+
+def rate_in_percent(c: Column | str) -> Column:
+    """A yearly rate in percent; rates between 0 and 1 were keyed as a fraction (0.1234 for 12.34)."""
+    c = _col(c)
+    return F.when((c > 0) & (c < 1), c * 100).otherwise(c)
+
+
+def tidy_name(c: Column | str) -> Column:
+    """A typed name with ``&amp;`` as ``&``, single spaces for any white space, and none at its ends."""
+    spaced = F.regexp_replace(F.replace(_col(c), F.lit("&amp;"), F.lit("&")), r"(?U)\s+", " ")
+    return F.trim(spaced)
+
+
 def month_index(c: Column | str, dtype: T.DataType | None = None, epoch: datetime.date = ISSUE_EPOCH) -> Column:
     """Whole 30-day periods from ``epoch`` to the issue date, floored.
 

@@ -146,7 +146,7 @@ def _indexers(labels: dict[str, list[str]]) -> list[StringIndexerModel]:
 
 
 def fit_features(
-    loans: DataFrame, index_source: DataFrame | None = None, with_mean: bool = True, scale: bool = True
+    loans: DataFrame, labels: dict[str, list[str]] | None = None, with_mean: bool = True, scale: bool = True
 ) -> FeatureModel:
     """Fit category indexes and the standardiser on ``loans``.
 
@@ -154,13 +154,12 @@ def fit_features(
     blocks sparse for very wide category sets.  ``scale=False`` stops after
     assembling the unscaled vector (no pass over the data for moments).
 
-    ``index_source`` (default: the same loans) is where category
-    frequencies are counted.  Unseen categories at transform time get the
+    ``labels`` gives each column's values in index order, where they are
+    known already; else they are counted in ``loans``.  Unseen categories at transform time get the
     index after the last known one and an all-zero one-hot block, so
     scoring new loans never fails and the vector length never changes.
     """
-    source = index_source if index_source is not None else loans
-    labels = category_labels(category_index_table(source.select(*CATEGORICAL_COLUMNS)))
+    labels = labels or category_labels(category_index_table(loans.select(*CATEGORICAL_COLUMNS)))
     indexers = _indexers(labels)
     # With an "unknown" slot appended by the indexer, dropping the last
     # one-hot slot drops exactly that unknown slot: one slot per known value.
@@ -211,6 +210,11 @@ def split_assignment(loan_id: str = "loan_id", seed: int = 20070701, train_perce
     return F.when(bucket < F.lit(train_percent), F.lit("train")).otherwise(F.lit("test"))
 
 
+def fold_assignment(loan_id: str = "loan_id", folds: int = 3, seed: int = 20191231):
+    """Column numbering a loan's fold from 0, by its loan number and a fixed seed alone."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(loan_id)), F.lit(folds)).cast("int")
+
+
 def scaled_array(col: str = "scaled") -> F.Column:
     """A vector column as ``array<double>``."""
     return vector_to_array(F.col(col)).cast(T.ArrayType(T.DoubleType()))

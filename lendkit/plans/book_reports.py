@@ -22,6 +22,7 @@ from lendkit.functions.columns import (
     is_positive,
     issue_year,
     month_index,
+    parse_issue_date,
     tenure_years,
 )
 from lendkit.operators.aggregates import (
@@ -284,6 +285,31 @@ def interest_payable_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def instalment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments due per calendar month, their amount and the part that defaulted loans owe.
+
+    A loan pays monthly over its whole term, first in the month after its
+    issue.  Loans without a real issue date, a payment or a term of 1 to 50
+    years are left out.  Loans are first summed per first month and term; only
+    those sums, at most fifty a month, are spread over the months they cover.
+    """
+    loans = unique_loans(read_loans(spark, data_dir), ["issue_date", "year_of_loan", "monthly_payment", "is_default"])
+    first = F.add_months(F.trunc(parse_issue_date("issue_date"), "month"), 1)
+    owed = F.when(F.col("is_default") == 1, F.col("monthly_payment")).otherwise(0.0)
+    starts = (
+        loans.withColumn("first", first)
+        .where(F.col("first").isNotNull() & F.col("year_of_loan").between(1, 50) & ~F.isnan("monthly_payment") & F.col("monthly_payment").isNotNull())
+        .groupBy("first", "year_of_loan")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("monthly_payment").alias("amount"), F.sum(owed).alias("owed"))
+    )
+    months = F.explode(F.sequence(F.lit(0), F.col("year_of_loan") * 12 - 1)).alias("later")
+    return (
+        starts.select("first", "n", "amount", "owed", months)
+        .groupBy(F.expr("add_months(first, later)").alias("due_month"))
+        .agg(F.sum("n").alias("instalments"), F.sum("amount").alias("amount"), F.sum("owed").alias("defaulted_amount"))
+    )
+
+
 def _chart_layout(spark: SparkSession) -> DataFrame:
     """The 27 chart positions: grades A..G, then the twenty 2,000-wide amount bands."""
     rows = [("grade", i + 1, g, g) for i, g in enumerate(GRADES)]
@@ -292,13 +318,18 @@ def _chart_layout(spark: SparkSession) -> DataFrame:
 
 
 def loan_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two chart tables of the loan book as one frame (27 rows).
+    """The two chart tables of the stored loan book as one frame (27 rows)."""
+    return loan_profile(read_loans(spark, data_dir))
+
+
+def loan_profile(loan_rows: DataFrame) -> DataFrame:
+    """Loans per grade and per amount band, for any table of loan rows (copies allowed).
 
     One ``cube`` over the de-duplicated loans yields the per-grade totals
     and the per-band totals together (told apart by ``grouping_id``), so
     the loan book is scanned and shuffled once for both charts.
     """
-    loans = unique_loans(read_loans(spark, data_dir), ["class", "total_loan"])
+    loans = unique_loans(loan_rows, ["class", "total_loan"])
     grade = F.when(F.col("class").isin(GRADES), F.col("class"))
     band = amount_band("total_loan")
     totals = loans.cube(grade.alias("grade"), band.alias("band")).agg(
@@ -310,7 +341,7 @@ def loan_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("gid") == 1, F.col("grade")).otherwise(F.col("band").cast("string")).alias("key"),
         "count",
     )
-    joined = _chart_layout(spark).join(keyed, ["chart", "key"], "left")
+    joined = _chart_layout(loan_rows.sparkSession).join(keyed, ["chart", "key"], "left")
     count = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
     chart_total = F.sum(count).over(Window.partitionBy("chart"))
     pct = F.when(F.col("chart") == "grade", F.try_divide(count * F.lit(100.0), chart_total))

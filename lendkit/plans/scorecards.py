@@ -122,7 +122,7 @@ def scorecard_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(cards) for b in cards[i + 1:]]
     aggs = []
     for i, (a, b) in enumerate(pairs):
-        da, db, sa, sb = (F.col(f"`{a}_d`"), F.col(f"`{b}_d`"), F.col(f"`{a}_s`"), F.col(f"`{b}_s`"))
+        da, db, sa, sb = (F.col(f"`{card.replace('`', '``')}_{value}`") for value in "ds" for card in (a, b))
         both = da.isNotNull() & db.isNotNull()
         clean = sa.isNotNull() & sb.isNotNull() & ~F.isnan(sa) & ~F.isnan(sb)
         aggs += [

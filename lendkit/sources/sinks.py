@@ -32,6 +32,11 @@ def sink_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def sink_csv_export(df: DataFrame, path: str) -> None:
+    """Write a folder of CSV files, each with a header line; fails if ``path`` exists."""
+    df.write.mode("errorifexists").options(**{**CSV_WRITE_OPTIONS, "header": "true", "emptyValue": ""}).csv(path)
+
+
 def read_csv_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`sink_csv`."""
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
