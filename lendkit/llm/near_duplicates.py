@@ -10,8 +10,9 @@ intersecting the sorted shingle arrays.
 
 First every set is compared with at most four others: each tile names a few
 heads, and of those a set meets, it takes the ones with the fewest differing bits. That links groups of near copies
-without forming their pairs. Afterwards just the pairs between still separate
-components of a tile are formed.
+without forming their pairs. What is still separate in a tile is then compared
+inside tasks, block by block. A block of sets returns the links that join its
+components, fewer than it has sets, however many pairs are alike.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from lendkit.llm.words import BASE, SPACED, U64, Words, mix, rolling, word_slice
 from lendkit.sources.tables import read_table
 
 PAIRS, HEADS = 20, 8
+BLOCK_SETS, BLOCK_SHINGLES, CHUNK = 4096, 1 << 22, 512
+BLOCK = ["key", "band", "low", "high"]
 BITS = [f"bits{i}" for i in range(8)]
 MULTIPLIERS = mix(np.arange(1, 2 * PAIRS + 1, dtype=U64) * U64(BASE)) | U64(1)
 
@@ -85,14 +88,98 @@ def _linked_rows(percent: int):
         for batch in batches:
             kept = []
             for i in range(len(batch)):
-                x, y = (batch[c][i].values.to_numpy() for c in ("left", "right"))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(100 * common >= percent * (len(x) + len(y) - common))
+                kept.append(similar(*(batch[c][i].values.to_numpy() for c in ("left", "right")), percent))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return run
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets have the Jaccard similarity."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by block, cut where blocks end."""
+    kept = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if kept is None else pa.concat_tables([kept, rows])
+        if len(rows):
+            keys = np.stack([rows[c].to_numpy() for c in BLOCK])
+            whole = len(rows) - int((keys == keys[:, -1:]).all(axis=0).sum())
+            if whole:
+                yield rows.slice(0, whole)
+            kept = rows.slice(whole)
+    if kept is not None and len(kept):
+        yield kept
+
+
+def _candidates(rows: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one block that may be similar, lie in different components and share no earlier key."""
+    column = {c: rows[c].to_numpy() for c in (*BLOCK, "n", "root", "own", "part")}
+    bits = [rows[c].to_numpy().view(U64) for c in BITS]
+    keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(-1, PAIRS)
+    here = (keys == column["key"][:, None]).argmax(axis=1)
+    changes = np.stack([column[c][1:] != column[c][:-1] for c in BLOCK]).any(axis=0)
+    block = np.append(0, np.cumsum(changes))
+    crossing = column["low"] != column["high"]
+    for start in range(0, len(rows), CHUNK):
+        stop = min(start + CHUNK, len(rows))
+        end = int(np.searchsorted(block, block[stop - 1], "right"))
+        for other in range(start, end, CHUNK):
+            a, b = np.arange(start, stop)[:, None], np.arange(other, min(other + CHUNK, end))[None]
+            differing = sum(np.bitwise_count(word[a] ^ word[b]).astype(np.int64) for word in bits)
+            total = column["n"][a] + column["n"][b]
+            # common <= (total - differing) / 2 and 100 * common >= percent * (total - common)
+            near = (block[a] == block[b]) & (a < b) & ((100 + percent) * (total - differing) >= 2 * percent * total)
+            x, y = np.nonzero(near & (column["root"][a] != column["root"][b]) & (column["own"][a] | column["own"][b]))
+            x, y = x + start, y + other
+            kept = ((keys[x] == keys[y]).argmax(axis=1) == here[x]) & (~crossing[x] | (column["part"][x] != column["part"][y]))
+            yield x[kept], y[kept]
+
+
+def _unsettled_rows(percent: int):
+    """The rows that have a candidate in their block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_blocks(batches):
+            found = np.zeros(len(rows), bool)
+            for x, y in _candidates(rows, percent):
+                found[x] = found[y] = True
+            yield from rows.filter(pa.array(found)).combine_chunks().to_batches()
+
+    return run
+
+
+def _joining_links(percent: int):
+    """Links between components of a block, as few as join them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_blocks(batches):
+            nodes, sets = rows["node"].to_numpy(), rows["shingles"].combine_chunks()
+            above: dict[int, int] = {}
+
+            def top(root: int) -> int:
+                while root in above:
+                    root = above[root]
+                return root
+
+            links = []
+            roots = rows["root"].to_pylist()
+            for x, y in _candidates(rows, percent):
+                for i, j in zip(x.tolist(), y.tolist()):
+                    one, other = top(roots[i]), top(roots[j])
+                    if one != other and similar(sets[i].values.to_numpy(), sets[j].values.to_numpy(), percent):
+                        above[one] = other
+                        links.append((i, j))
+            a, b = (np.array([link[k] for link in links], np.int64) for k in (0, 1))
+            yield pa.record_batch({"a": pa.array(nodes[a]), "b": pa.array(nodes[b])})
+
+    return run
+
+
 def _differing() -> Column:
     """Parity bits in which the nodes x and y differ."""
     return sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in BITS), F.lit(0))
@@ -126,19 +213,22 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85, broadcast_
     band = F.floor(F.log(F.col("n")) / -F.log(F.lit(percent / 100 - 0.01)))
     nodes = stored(spark, nodes.withColumn("band", band), "shingle_nodes")
     met = Window.partitionBy("key")
-    tiles = nodes.select("node", "band", F.explode("keys").alias("key")).withColumn("n", F.count(F.lit(1)).over(met)).where("n > 1")
-    tiles = stored(spark, tiles.drop("n"), "shingle_keys")
+    tiles = nodes.select("node", "band", "n", F.explode("keys").alias("key")).withColumn("members", F.count(F.lit(1)).over(met)).where("members > 1")
+    tiles = stored(spark, tiles.drop("members"), "shingle_keys")
     facts = nodes.select("node", "n", *BITS)
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Pairs whose shingle sets are similar enough."""
-        pairs = stored(spark, pairs.select("a", "b").distinct(), "shingle_pairs")
-        used = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
+    def shingles_of(used: DataFrame) -> DataFrame:
+        """``node, shingles`` of some nodes, from their texts."""
         wanted = stored(spark, used.join(nodes.select("node", "source.*"), "node"), "shingle_sources")
         if wanted.count() <= broadcast_rows:
             wanted = F.broadcast(wanted)
         same = [texts["text_key"] == wanted["text_key"], texts["doc_id"].eqNullSafe(wanted["doc_id"])]
-        found = texts.join(wanted, same).select("node", "text").mapInArrow(_set_rows(size), "node long, shingles array<long>").dropDuplicates(["node"])
+        return texts.join(wanted, same).select("node", "text").mapInArrow(_set_rows(size), "node long, shingles array<long>").dropDuplicates(["node"])
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Pairs whose shingle sets are similar enough."""
+        pairs = stored(spark, pairs.select("a", "b").distinct(), "shingle_pairs")
+        found = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         left, right = found.toDF("a", "left"), found.toDF("b", "right")
         return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_linked_rows(percent), "a long, b long")
 
@@ -154,13 +244,18 @@ def link_documents(docs: DataFrame, size: int = 4, percent: int = 85, broadcast_
 
     # Tiles of neighbouring bands that still hold more than one component.
     labelled = tiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    wide = labelled.select("node", "root", "key", "band", F.lit(True).alias("own")).union(labelled.select("node", "root", "key", F.col("band") - 1, F.lit(False)))
-    split = wide.groupBy("key", "band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key", "band")
-    open_tiles = wide.join(split, ["key", "band"]).join(facts, "node")
-    open_tiles = stored(spark, open_tiles, "shingle_tiles")
-    across = (F.col("x.root") != F.col("y.root")) & F.col("x.own") & (~F.col("y.own") | (F.col("x.node") < F.col("y.node")))
-    rest = open_tiles.alias("x").join(open_tiles.alias("y"), ["key", "band"]).where(across & _may_link(percent))
-    more = stored(spark, verified(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))), "shingle_links")
+    wide = labelled.select("node", "n", "root", "key", "band", F.lit(True).alias("own")).union(labelled.select("node", "n", "root", "key", F.col("band") - 1, F.lit(False)))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    split = wide.groupBy("key", "band").agg(F.min("root").alias("least"), F.max("root").alias("most"), parts.alias("parts"))
+    open_tiles = wide.join(split.where("least <> most").select("key", "band", "parts"), ["key", "band"])
+    # A tile too large for one block is cut into parts, and each pair of parts is a block.
+    open_tiles = open_tiles.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(F.least(p, "part").alias("low"), F.greatest(p, "part").alias("high")))
+    blocks = open_tiles.join(nodes.select("node", "keys", *BITS), "node").select("*", F.inline(pairs)).drop("parts")
+    sorted_blocks = blocks.repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+    unsettled = stored(spark, sorted_blocks.mapInArrow(_unsettled_rows(percent), blocks.schema), "shingle_blocks")
+    sets = unsettled.join(shingles_of(unsettled.select("node").distinct()), "node").repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+    more = stored(spark, sets.mapInArrow(_joining_links(percent), "a long, b long"), "shingle_links")
     roots = components(spark, links.union(more))
 
     grouped = nodes.select("node", F.col("source.doc_id").alias("least")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
