@@ -77,16 +77,19 @@ def read_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def inflated(source: BinaryIO) -> Iterator[bytes]:
-    """The text of a gzip file of one or many members, in pieces."""
-    stream = zlib.decompressobj(GZIP)
+    """The text of a gzip file of one or many members, in pieces; a file cut short raises ``EOFError``."""
+    stream, complete = zlib.decompressobj(GZIP), True
     while data := source.read(CHUNK):
         while data:
+            complete = False
             piece = stream.decompress(data, CHUNK)
             if piece:
                 yield piece
             data = stream.unconsumed_tail
             if stream.eof:
-                data, stream = stream.unused_data, zlib.decompressobj(GZIP)
+                data, stream, complete = stream.unused_data, zlib.decompressobj(GZIP), True
+    if not complete:
+        raise EOFError("the gzip stream ends before its last member does")
 
 
 def _written(folder: str, date: str, level: int):

@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkit.llm.columns import bound
+from lendkit.llm.columns import bound, own_columns, set_aside
 from lendkit.sources.tables import read_table
 
 WINDOW, GRAM = 13, 8
@@ -100,6 +100,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are not contaminated, with their own columns."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    """The documents that are not contaminated, with their own columns, whatever their names.
+
+    Null and empty texts stay; repeated rows are judged alike.
+    """
+    found = find_contamination(set_aside(docs), read_table(spark, data_dir, "benchmark"))
+    return found.where(~F.col("contaminated")).select(*own_columns(docs))

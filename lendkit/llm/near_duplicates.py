@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendkit.llm.columns import own_columns, set_aside
 from lendkit.llm.graphs import components, stored
 from lendkit.llm.words import BASE, SPACED, U64, Words, mix, rolling, word_slices
 from lendkit.sources.tables import read_table
@@ -272,12 +273,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates (five words, 80 %): that with the smallest id."""
+    """One document of each group of near duplicates (five words, 80 %): that with the smallest id.
+
+    Repeated rows are copies of each other, so one stays. Documents without
+    words are nobody's duplicates and all stay. Other columns are kept and may
+    have any name.
+    """
     groups = link_documents(docs, size=5, percent=80)
     kept = groups.where("n_shingles > 0 and doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    word = F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    # Repeated rows share their id and text; one of them stays.
-    again = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    chosen = docs.where(word).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    chosen = chosen.withColumn("_turn", F.row_number().over(again)).where("_turn = 1").drop("_turn")
-    return chosen.unionByName(docs.where(~word))
+    rows = set_aside(docs).withColumn("worded", F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    again = Window.partitionBy("document.doc_id", F.xxhash64("text")).orderBy("document.doc_id")
+    chosen = rows.where("worded").join(kept, F.col("document.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    chosen = chosen.withColumn("turn", F.row_number().over(again)).where("turn = 1").drop("turn")
+    return chosen.unionByName(rows.where("not worded")).select(*own_columns(docs))

@@ -17,7 +17,6 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -87,15 +86,10 @@ class WordIds(dict):
         return packed
 
 
-@lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
-    """Kept between the tasks of one Python worker, with the words it has seen."""
-    return WordIds(definition)
-
-
 def _pieces(definition: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, ranks = word_ids(definition), Counter()
+        # Made for each task: Python workers live on and would keep its words in memory.
+        words, ranks = WordIds(definition), Counter()
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows, docs, kept = [], [], []
@@ -248,5 +242,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The packing of what earlier stages kept, with token ids."""
+    """Every document's place in training sequences, with its token ids.
+
+    Null and empty texts are the end token alone, repeated rows are packed one
+    by one, and columns other than ``doc_id`` and ``text`` are left out.
+    """
     return pack_documents(docs, keep_ids=True)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkit.llm.columns import bound
+from lendkit.llm.columns import bound, own_columns, set_aside
 from lendkit.sources.tables import read_table
 
 
@@ -145,7 +145,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with personal data replaced by its kind, and their lengths brought up to date."""
-    clean = redacted(F.col("text"), F.col("personal_data"))
-    found = find_personal_data(docs).withColumn("text", clean).drop("personal_data")
-    return found.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))).select(*docs.columns)
+    """Documents with personal data replaced by its kind.
+
+    All rows and columns stay, repeated ones too, and null and empty texts are
+    left as they are. A column ``n_chars`` is brought up to date where there is one.
+    """
+    found = find_personal_data(set_aside(docs)).withColumn("text", redacted(F.col("text"), F.col("personal_data")))
+    clean = found.select(*own_columns(docs))
+    if "n_chars" not in docs.columns:
+        return clean
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.withColumn("n_chars", F.coalesce(length, F.col("n_chars")))

@@ -19,7 +19,6 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -172,18 +171,12 @@ def learn(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1000) -> To
     return ToxicityModel(*dictionaries, *_calibrated(*(np.array([r.gaps for r in gaps if r.toxic == kind]) for kind in (1, 0))))
 
 
-@lru_cache(maxsize=1)
-def _scorer(model: ToxicityModel) -> Distances:
-    """Kept between the tasks of one Python worker, with the windows it has seen."""
-    return Distances(model.toxic, model.ordinary, list(model.weights))
-
-
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of a text column; 0.5 is the threshold, null counts as empty text."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights = _scorer(model)
+        weights = Distances(model.toxic, model.ordinary, list(model.weights))
         for texts in batches:
             windows = (_windows(t or "") for t in texts)
             left = [max(0.0, sum(map(weights.__getitem__, w)) - model.allowance * len(w)) for w in windows]
@@ -209,5 +202,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents scored below 0.5, with their own columns."""
+    """The documents scored below 0.5, with their own columns.
+
+    Null and empty texts hold no toxic word and stay; repeated rows are judged
+    alike. Only ``text`` is read, so other columns may have any name.
+    """
     return docs.where(toxicity(F.col("text"), _model(spark, docs, data_dir)) < 0.5)
