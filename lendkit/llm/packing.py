@@ -29,6 +29,8 @@ from lendkit.session import new_output_dir
 from lendkit.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
+#: Bytes of token ids that a task gathers before it hands them on.
+HELD_BYTES = 1 << 22
 PLACES = "length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
 
 
@@ -92,7 +94,7 @@ def _pieces(definition: str, capacity: int, keep_ids: bool):
         words, ranks = WordIds(definition), Counter()
         part = TaskContext.get().partitionId()
         for batch in batches:
-            rows, docs, kept = [], [], []
+            rows, docs, kept, held = [], [], [], 0
             for i, text in enumerate(batch["text"]):
                 ids = words.of_text(text.as_py() or "") + END_OF_DOCUMENT.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
@@ -103,11 +105,13 @@ def _pieces(definition: str, capacity: int, keep_ids: bool):
                     docs.append(i)
                     if keep_ids:
                         kept.append(own)
-            columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), *[pa.int64()] * 5))]
-            names = ["piece", "start", "length", "ids_crc32", "part", "part_rank"]
-            if rows:
-                out = dict(zip(["doc_id", *names], [batch["doc_id"].take(pa.array(docs)), *columns]))
-                yield pa.record_batch(out | ({"ids": pa.array(kept, pa.binary())} if keep_ids else {}))
+                        held += len(own)
+                if held >= HELD_BYTES or i + 1 == len(batch):
+                    columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), *[pa.int64()] * 5))]
+                    names = ["piece", "start", "length", "ids_crc32", "part", "part_rank"]
+                    out = dict(zip(["doc_id", *names], [batch["doc_id"].take(pa.array(docs)), *columns]))
+                    yield pa.record_batch(out | ({"ids": pa.array(kept, pa.binary())} if keep_ids else {}))
+                    rows, docs, kept, held = [], [], [], 0
 
     return run
 
