@@ -31,7 +31,6 @@ from lendkit.sources.sinks import (
     sink_table,
 )
 from lendkit.sources.tables import read_loan_lines, read_loans
-from lendkit.operators.dedup import unique_loans
 
 
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -135,8 +134,10 @@ def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """``loan_id, column_name`` for every book loan field the current feed changes.
 
     Null equals null, NaN equals NaN, text compares exactly and numbers by value.
+    Stored copies of a loan name the same fields, so the copies are removed
+    from that short list and the wide book is shuffled once.
     """
-    book = unique_loans(read_loans(spark, data_dir))
+    book = read_loans(spark, data_dir)
     feed = current_feed_loans(read_loan_lines(spark, data_dir)).select(*LOAN_COLUMN_NAMES)
     others = [c for c in LOAN_COLUMN_NAMES if c != "loan_id"]
     b = book.select("loan_id", *[F.col(c).alias(f"b_{c}") for c in others])
@@ -145,42 +146,37 @@ def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = F.array(
         *[F.when(~F.col(f"b_{c}").eqNullSafe(F.col(f"f_{c}")), F.lit(c)) for c in others]
     )
-    return joined.select("loan_id", F.explode(F.filter(changed, lambda x: x.isNotNull())).alias("column_name"))
+    return joined.select("loan_id", F.explode(F.array_compact(changed)).alias("column_name")).distinct()
 
 
 def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, valid, invalid and re-delivered lines, first and last arrival.
 
     A valid line is a re-delivery when the same text (less one trailing
-    carriage return) arrived earlier as a valid line.  Each text's first
-    delivery is found with an aggregation (partial, so a much-repeated line
-    is collapsed map-side); re-deliveries per file are its valid lines
-    minus the first deliveries it holds.  No join on the line text is needed.
+    carriage return) arrived earlier as a valid line.  Lines are first summed
+    up per text and file, so a much-repeated line is collapsed map-side and a
+    text has one row per file when its first delivery is looked up.  Texts
+    travel as 128-bit digests.
     """
-    parsed = parse_lines(read_loan_lines(spark, data_dir).select("line_id", "file_name", "received_at", "line")).select(
-        "line_id", "file_name", "received_at", "valid", drop_carriage_return(F.col("line")).alias("text")
-    )
-    per_file = parsed.groupBy("file_name").agg(
+    parsed = parse_lines(read_loan_lines(spark, data_dir).select("line_id", "file_name", "received_at", "line"))
+    per_text = parsed.groupBy(F.unhex(F.md5(drop_carriage_return(F.col("line")))).alias("text"), "valid", "file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if("valid").alias("valid"),
+        F.min(F.struct("received_at", "line_id")).alias("first"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    firsts = (
-        parsed.where("valid")
-        .groupBy("text")
-        .agg(F.min_by("file_name", F.struct("received_at", "line_id")).alias("file_name"))
+    first_file = F.row_number().over(Window.partitionBy("text", "valid").orderBy("first", "file_name")) == 1
+    return (
+        per_text.withColumn("first_file", first_file)
         .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("_firsts"))
-    )
-    return per_file.join(firsts, "file_name", "left").select(
-        "file_name",
-        "lines",
-        "valid",
-        (F.col("lines") - F.col("valid")).alias("invalid"),
-        (F.col("valid") - F.coalesce("_firsts", F.lit(0))).alias("redelivered"),
-        "first_received",
-        "last_received",
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum(F.when(F.col("valid"), F.col("lines")).otherwise(0)).alias("valid"),
+            F.sum(F.when(F.col("valid"), 0).otherwise(F.col("lines"))).alias("invalid"),
+            F.sum(F.when(F.col("valid"), F.col("lines") - F.col("first_file").cast("int")).otherwise(0)).alias("redelivered"),
+            F.min("first_received").alias("first_received"),
+            F.max("last_received").alias("last_received"),
+        )
     )
 
 
