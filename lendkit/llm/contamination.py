@@ -65,7 +65,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, broadcast_rows: in
     short = [r[0] for r in hashed.select(F.size("words").alias("n")).where(f"n < {WINDOW}").distinct().collect()]
     if prints.count() <= broadcast_rows:
         prints = F.broadcast(prints)
-    key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+    # With the id in the key, the copies of one text spread over many tasks.
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("text_key")
 
     def all_prints(words: Column) -> Column:
         return F.array_distinct(F.concat(kept_hashes(words), *[grams(words, n) for n in short])) if short else kept_hashes(words)
@@ -104,5 +105,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Null and empty texts stay; repeated rows are judged alike.
     """
-    found = find_contamination(set_aside(docs), read_table(spark, data_dir, "benchmark"))
+    aside = set_aside(docs).withColumn("doc_id", F.col("document.doc_id"))
+    found = find_contamination(aside, read_table(spark, data_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select(*own_columns(docs))
