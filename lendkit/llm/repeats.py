@@ -105,6 +105,20 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.int64, copy=False))
 
 
+def _place_rows(names: np.ndarray, uid: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Rows to be counted by name, where a name that is frequent here cannot fill one task.
+
+    All places of a name found twice or more in these texts are repeats already;
+    they are marked by inverted bits. Only the first keeps the name, for texts
+    elsewhere to meet; the others get names of their own and so spread.
+    """
+    _, first, group, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    places = np.where(count[group] > 1, ~places, places)
+    own = mix(names + np.arange(1, len(names) + 1, dtype=U64) * U64(WORD_BASE))
+    own[first] = names[first]
+    return pa.record_batch({"name": _long(own.view(np.int64)), "uid": _long(uid), "place": _long(places)})
+
+
 def _anchor_rows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +128,7 @@ def _anchor_rows(window: int):
                     continue
                 names, low, high = anchors(words, window)
                 row = np.searchsorted(words.offsets, low, "right") - 1
-                yield pa.record_batch({"name": _long(names.view(np.int64)), "uid": _long(uid[words.first_row + row]), "place": _long((low - words.offsets[row]) << 16 | (high - low))})
+                yield _place_rows(names, uid[words.first_row + row], (low - words.offsets[row]) << 16 | (high - low))
 
     return run
 
@@ -138,7 +152,7 @@ def _window_rows(window: int):
                 steps = np.bincount(np.maximum(low + (places & 0xFFFF) - window, base), minlength=len(words.hashes) + 2) - np.bincount(low + 1, minlength=len(words.hashes) + 2)
                 first = first[np.cumsum(steps)[first] > 0]
                 row = np.searchsorted(words.offsets, first, "right") - 1
-                yield pa.record_batch({"name": _long(rolling(words.hashes, window)[first].view(np.int64)), "uid": _long(uid[words.first_row + row]), "place": _long(first - words.offsets[row])})
+                yield _place_rows(rolling(words.hashes, window)[first], uid[words.first_row + row], first - words.offsets[row])
 
     return run
 
@@ -163,8 +177,8 @@ def _kept_rows(window: int):
 
 def _at_two_places(rows: DataFrame) -> DataFrame:
     """Per text, the places whose name also stands somewhere else."""
-    found = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("name"))).where("n > 1")
-    return found.groupBy("uid").agg(F.collect_list("place").alias("places"))
+    found = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("name"))).where("n > 1 OR place < 0")
+    return found.groupBy("uid").agg(F.collect_list(F.greatest("place", F.bitwise_not("place"))).alias("places"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:

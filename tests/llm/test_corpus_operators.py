@@ -135,6 +135,33 @@ def test_layouts_become_turns(spark, record, expected):
     assert got == expected if got is None else [tuple(t) for t in got] == expected
 
 
+def test_layout_is_told_row_by_row(spark):
+    """The rows are made up; each uses other columns of one table."""
+    columns = "id int, messages array<struct<role:string,content:string>>, prompt string, completion string, instruction string, input string, output string"
+    df = spark.createDataFrame([
+        (1, [("user", "hi"), ("assistant", None)], None, None, None, None, None),
+        (2, None, "why", "so", None, None, None),
+        (3, None, None, None, "add", "1 2", "3"),
+        (4, None, None, None, "sing", None, "la"),
+        (5, None, "lost", None, None, None, None),
+    ], columns)
+    got = {r[0]: r[1] and [tuple(t) for t in r[1]] for r in df.select("id", chat.column_turns(df)).collect()}
+    assert got == {
+        1: [("user", "hi"), ("assistant", "")], 2: [("user", "why"), ("assistant", "so")],
+        3: [("user", "add\n\n1 2"), ("assistant", "3")], 4: [("user", "sing"), ("assistant", "la")], 5: None,
+    }
+
+
+def test_frequent_passages_spread_over_tasks(spark):
+    """One passage stands in all of 2,000 texts; hardly any of its places may be counted under one name."""
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"a{i} {passage} b{i}") for i in range(2000)], "doc_id long, text string").repartition(4)
+    texts = docs.withColumn("uid", F.col("doc_id"))
+    names = texts.mapInArrow(repeats._anchor_rows(35), "name long, uid long, place long").groupBy("name").count()
+    assert names.agg(F.max("count")).first()[0] <= 4
+    assert repeats.remove_repeats(docs).groupBy("n_words", "n_removed").count().collect() == [(42, 40, 2000)]
+
+
 def test_very_long_turns_are_kept(spark):
     """The turns are made up; one has 21 million characters."""
     rows = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "a")], "conv_id long, turn long, role string, text string")
