@@ -93,7 +93,19 @@ def fingerprint(record: Column, layouts: tuple[ListLayout | FlatLayout, ...] = L
     for name in lists:
         keys = F.map_keys(F.get(F.from_json(record, f"`{name}` array<map<string,string>>", ANY_LENGTH)[name], F.lit(0)))
         paths.append(F.coalesce(_prefixed(keys, f"{name}[]."), F.array().cast("array<string>")))
-    return F.xxhash64(F.array_join(F.array_sort(F.array_intersect(F.concat(*paths), F.array(*map(F.lit, known)))), "|"))
+    return _path_hash(F.array_intersect(F.concat(*paths), F.array(*map(F.lit, known))))
+
+
+def _path_hash(paths: Column) -> Column:
+    return F.xxhash64(F.array_join(F.array_sort(paths), "|"))
+
+
+def _mapped(found: Column, turns: list[tuple[ListLayout | FlatLayout, Column]]) -> Column:
+    """The turns of the layout that has the fingerprint found; null without one."""
+    chosen = F.lit(None).cast("array<struct<role:string,text:string>>")
+    for layout, own in reversed(turns):
+        chosen = F.when(found == _path_hash(F.array(*map(F.lit, layout.paths()))), own).otherwise(chosen)
+    return chosen
 
 
 def _prefixed(keys: Column, prefix: str) -> Column:
@@ -102,22 +114,23 @@ def _prefixed(keys: Column, prefix: str) -> Column:
 
 def canonical_turns(record: Column, layouts: tuple[ListLayout | FlatLayout, ...] = LAYOUTS) -> Column:
     """Turns (role, text) of a JSON record of any known layout; null for other records."""
-    turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for layout in reversed(layouts):
-        own = F.xxhash64(F.lit("|".join(sorted(layout.paths()))))
-        turns = F.when(fingerprint(record, layouts) == own, layout.turns(F.from_json(record, layout.schema(), ANY_LENGTH))).otherwise(turns)
-    return turns
+    return _mapped(fingerprint(record, layouts), [(x, x.turns(F.from_json(record, x.schema(), ANY_LENGTH))) for x in layouts])
 
 
 def column_turns(rows: DataFrame, layouts: tuple[ListLayout | FlatLayout, ...] = LAYOUTS) -> Column:
-    """Turns (role, text) of a table whose columns follow a known layout, told by their names as in a fingerprint."""
-    paths = set(rows.columns)
+    """Turns (role, text) of each row of a table, whose columns may serve several layouts.
+
+    A row's fingerprint covers the columns that are not null in it. Rows of no
+    known layout give null.
+    """
+    column_of = {c.name: c.name for c in rows.schema}
     for column in rows.schema:
         if isinstance(column.dataType, ArrayType) and isinstance(column.dataType.elementType, StructType):
-            paths |= {f"{column.name}[].{name}" for name in column.dataType.elementType.names}
-    paths &= {p for x in layouts for p in x.paths()}
-    layout = next(x for x in layouts if set(x.paths()) == paths)
-    return layout.turns(F.struct(*[x for x in rows.columns if x in paths]))
+            column_of |= {f"{column.name}[].{name}": column.name for name in column.dataType.elementType.names}
+    known = sorted({p for x in layouts for p in x.paths()} & set(column_of))
+    used = F.array_compact(F.array(*[F.when(F.col(column_of[p]).isNotNull(), p) for p in known]))
+    record = F.struct(*sorted({column_of[p] for p in known}))
+    return _mapped(_path_hash(used), [(x, x.turns(record)) for x in layouts if set(x.paths()) <= set(known)])
 
 
 def _escape(text: Column) -> Column:
