@@ -110,11 +110,11 @@ def _place_rows(names: np.ndarray, uid: np.ndarray, places: np.ndarray) -> pa.Re
 
     All places of a name found twice or more in these texts are repeats already;
     they are marked by inverted bits. Only the first keeps the name, for texts
-    elsewhere to meet; the others get names of their own and so spread.
+    elsewhere to meet; the others are numbered, so they spread and compress well.
     """
     _, first, group, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
     places = np.where(count[group] > 1, ~places, places)
-    own = mix(names + np.arange(1, len(names) + 1, dtype=U64) * U64(WORD_BASE))
+    own = np.arange(len(names), dtype=U64)
     own[first] = names[first]
     return pa.record_batch({"name": _long(own.view(np.int64)), "uid": _long(uid), "place": _long(places)})
 
