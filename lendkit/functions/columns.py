@@ -169,6 +169,20 @@ def interest_payable(
     )
 
 
+def finite(c: Column | str) -> Column:
+    """The number itself, or null where it is NaN or infinite."""
+    c = _col(c).cast("double")
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
+def exact_amount(c: Column | str) -> Column:
+    """An amount as a decimal with six places, whose sums carry no rounding errors.
+
+    Null for NaN, infinite values and amounts of 10^24 or more.
+    """
+    return finite(c).try_cast("decimal(30,6)")
+
+
 def is_positive(c: Column | str) -> Column:
     """1 when the value equals 1, else 0 (null counts as 0)."""
     return F.when(_col(c) == F.lit(1), F.lit(1)).otherwise(F.lit(0))

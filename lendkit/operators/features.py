@@ -104,9 +104,10 @@ def category_labels(index_table: DataFrame, columns: list[str] = CATEGORICAL_COL
 def derive_model_inputs(loans: DataFrame) -> DataFrame:
     """Parse tenure and issue month, then fill every remaining gap.
 
-    Keeps ``loan_id`` and ``is_default`` (when present) next to the inputs.
+    Keeps ``loan_id``, ``is_default`` and the struct ``delivered`` (when
+    present) next to the inputs.
     """
-    keep = [c for c in ("loan_id", "is_default") if c in loans.columns]
+    keep = [c for c in ("loan_id", "is_default", "delivered") if c in loans.columns]
     issue_type = loans.schema["issue_date"].dataType
     derived = loans.select(
         *keep,
@@ -233,3 +234,15 @@ def slot_names(model: FeatureModel) -> list[str]:
         else:
             names.append(name[: -len("_index")] if name.endswith("_index") else name)
     return names
+
+
+def input_slots(model: FeatureModel) -> list[tuple[str, int, int]]:
+    """Per loan column that the vector is built from, in vector order: its name, first slot and number of slots."""
+    derived = {"tenure": "work_year", "issue_month": "issue_date"}
+    found, start = [], 0
+    for name in assembler_inputs():
+        column = derived.get(name, name.removesuffix("_index").removesuffix("_onehot"))
+        width = len(model.labels[column]) if name.endswith("_onehot") else 1
+        found.append((column, start, width))
+        start += width
+    return found

@@ -105,6 +105,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return out.withColumn("valid", F.col("reason").isNull())
 
 
+def delivered_fields(line: str) -> Column:
+    """The 42 fields of a valid line as a struct of texts, each as delivered; empty ones are null."""
+    return F.from_csv(drop_carriage_return(F.col(line)), _PARSE_DDL, _CSV_OPTIONS)
+
+
 def valid_loan_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One typed loan row per valid feed line, keeping every delivery.
 
