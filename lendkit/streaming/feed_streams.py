@@ -33,10 +33,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendkit.functions.columns import amount_bucket, arrival_day, file_date, fold_case, month_index, tenure_years
+from lendkit.functions.columns import amount_bucket, arrival_day, file_date, finite, fold_case, month_index, tenure_years
 from lendkit.schema import LOAN_COLUMN_NAMES, LOAN_LINES_SCHEMA, LOAN_SCHEMA
 from lendkit.session import is_file, list_dir_names, new_output_dir, path_exists, table_path
 from lendkit.sources.feed import latest_per_loan, parse_lines
+from lendkit.sources.tables import read_loans
 
 _VERSION_COLUMNS = [
     T.StructField("loan_id", T.LongType()),
@@ -446,3 +447,76 @@ def stream_daily_arrivals(
     snaps = _read_batches(spark, f"{out}/days", schema)
     w = Window.partitionBy("day").orderBy(F.col("batch_id").desc())
     return snaps.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("day", "lines", "valid", "late_named")
+
+
+#: Loans of one borrower at most this far apart belong to one burst.
+BURST_GAP = 7 * 24 * 3600 * 1_000_000
+
+
+def loan_bursts(loans: DataFrame, gap: int = BURST_GAP) -> DataFrame:
+    """Runs of two or more loans of one borrower, each at most ``gap`` microseconds after the one before.
+
+    ``loans`` has ``user_id, received_at, total_loan``, one row per loan.  Time
+    is cut into windows as long as the gap, so a borrower's loans within one
+    window always belong together.  They are summed first; what is then put in
+    order has a row per borrower and window, however many loans there are.
+    """
+    arrived = F.unix_micros("received_at")
+    windows = loans.groupBy("user_id", F.floor(arrived / F.lit(gap)).alias("window")).agg(
+        F.min(arrived).alias("first"),
+        F.max(arrived).alias("last"),
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(finite("total_loan")).alias("principal"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("window")
+    apart = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    runs = windows.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
+    return (
+        runs.groupBy("user_id", "run")
+        .agg(
+            F.timestamp_micros(F.min("first")).alias("first_at"),
+            F.timestamp_micros(F.max("last")).alias("last_at"),
+            F.sum("loans").alias("loans"),
+            F.coalesce(F.sum("principal"), F.lit(0.0)).alias("principal"),
+        )
+        .where("loans >= 2")
+        .drop("run")
+    )
+
+
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Per loan, its delivery with the earliest arrival (ties: smaller ``line_id``)."""
+    columns = ["received_at", "line_id", "user_id", "total_loan"]
+    return rows.groupBy("loan_id").agg(F.min_by(F.struct(*columns), F.struct("received_at", "line_id")).alias("d")).select("loan_id", "d.*")
+
+
+def current_bursts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Bursts among the new loans that the stream writing to ``output_dir`` has stored so far.
+
+    Can be read at any time, also while the stream runs: a burst shows from
+    its second loan on and grows with each batch.
+    """
+    fields = [T.StructField(n, t) for n, t in (("loan_id", T.LongType()), ("received_at", T.TimestampType()), ("line_id", T.LongType()))]
+    schema = T.StructType([*fields, LOAN_SCHEMA["user_id"], LOAN_SCHEMA["total_loan"]])
+    first = _first_deliveries(_read_batches(spark, f"{output_dir}/deliveries", schema))
+    known = read_loans(spark, data_dir).select("loan_id")
+    return loan_bursts(first.join(known, "loan_id", "left_anti").where("user_id IS NOT NULL"))
+
+
+def stream_loan_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    source: str | None = None,
+) -> DataFrame:
+    """Borrowers who take out several new loans within days, as the feed streams in.
+
+    New loans are those missing from the loan book.  Each counts once, as it
+    was first delivered.  Lines may arrive in any order: a late one can join two
+    bursts.  Returns ``user_id, first_at, last_at, loans, principal``.
+    """
+    out = output_dir or new_output_dir(spark, "stream_loan_bursts")
+    stream = _valid_stream(spark, source or _source(data_dir), max_files).select("loan_id", "received_at", "line_id", "user_id", "total_loan")
+    _run(stream.writeStream.foreachBatch(_batch_writer(f"{out}/deliveries", _first_deliveries)), f"{out}/checkpoint")
+    return current_bursts(spark, data_dir, out)

@@ -18,7 +18,7 @@ from lendkit.plans.oracles import oracle_queries
 
 TABLES = ["loans", "loan_lines", "scorecard_results", "grade_scale", "embeddings"]
 
-JOB_MODULES = ["lendkit.plans.clean_book", "lendkit.plans.book_reports", "lendkit.plans.scorecards", "lendkit.plans.embeddings", "lendkit.plans.feed_jobs"]
+JOB_MODULES = ["lendkit.plans.borrowers", "lendkit.plans.segments", "lendkit.plans.clean_book", "lendkit.plans.book_reports", "lendkit.plans.scorecards", "lendkit.plans.embeddings", "lendkit.plans.feed_jobs"]
 
 
 def _job(name):
