@@ -65,11 +65,13 @@ def test_effects_add_up_to_the_score(spark, odd, tmp_path):
     top = decisions.decline_reasons(spark, odd, str(tmp_path / "top")).collect()
     flagged = {r.loan_id: r.score for r in score_feed_loans(spark, odd).where("prediction = 1").collect()}
     assert {r.loan_id for r in top} == set(flagged)
-    by_loan = {i: sorted((r for r in reasons if r.loan_id == i), key=lambda r: r.reason_rank) for i in flagged}
+    by_loan: dict[int, list] = {}
+    for r in sorted(reasons):
+        by_loan.setdefault(r[0], []).append(r)
     for rows in by_loan.values():
         assert [r.reason_rank for r in rows] == list(range(1, len(rows) + 1))
         assert [(-r.effect, r.column_name) for r in rows] == sorted((-r.effect, r.column_name) for r in rows) and rows[-1].effect > 0
-    assert [r[:4] for r in sorted(top)] == [r[:4] for i in sorted(flagged) for r in by_loan[i][:3]]
+    assert [r[:4] for r in sorted(top)] == [r[:4] for i in sorted(by_loan) for r in by_loan[i][:3]]
     feed = {r.loan_id: r for r in current_feed_loans(read_loan_lines(spark, odd)).collect()}
     effects: dict[tuple, float] = {}
     for r in reasons:
@@ -88,14 +90,15 @@ def test_points_cover_every_loan_and_tell_risk(spark, odd, tmp_path):
     for c in points.FEATURE_SOURCE_COLUMNS:
         own = [r for r in table if r.column_name == c]
         bins = {r.value: r for r in own} if c in CATEGORICAL_COLUMNS else {r.bin: r for r in own}
-        numbered = sorted((r for r in own if r.bin is not None), key=lambda r: r.bin)
+        numbered = sorted((r.bin, math.inf if r.up_to is None else r.up_to) for r in own if r.bin is not None)
+        given = {key: r.points for key, r in bins.items()}
         counted = dict.fromkeys(bins, 0)
         for i, loan in enumerate(loans):
             key = loan[c]
             if c not in CATEGORICAL_COLUMNS and key is not None:
-                key = None if math.isnan(key) else next(r.bin for r in numbered if r.up_to is None or key <= r.up_to)
+                key = None if math.isnan(key) else next(b for b, up_to in numbered if key <= up_to)
             counted[key] += 1
-            totals[i] += bins[key].points
+            totals[i] += given[key]
         assert counted == {key: r.loans for key, r in bins.items()}
     bad = np.array([loan.is_default == 1 for loan in loans])
     assert totals[~bad].mean() - totals[bad].mean() > 10
