@@ -26,7 +26,13 @@ def _norm(v):
     return v
 
 
+def _order(v):
+    if isinstance(v, tuple):
+        return (False, "tuple", tuple(_order(x) for x in v))
+    return (v is None, str(type(v)), v if v is not None else 0)
+
+
 def normalized(rows) -> list:
     """Rows as tuples of comparable values, in a fixed order."""
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    return sorted(out, key=_order)
