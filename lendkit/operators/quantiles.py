@@ -44,10 +44,13 @@ def exact_quantiles(values: DataFrame, parts: int = 10, ranges: int = 200) -> Da
     wanted = wanted.select("column_name", "range", F.expr("transform(filter(positions, p -> p > before and p <= upto), p -> p - before)").alias("positions"))
 
     inner = Window.partitionBy("column_name", "range").orderBy("value")
+    wanted = F.broadcast(wanted.where("size(positions) > 0"))
+    # Only numbers are summed up, so that tasks hash their values instead of sorting all of their rows.
     found = (
-        ranged.join(F.broadcast(wanted.where("size(positions) > 0")), ["column_name", "range"])
+        ranged.join(wanted, ["column_name", "range"], "left_semi")
         .groupBy("column_name", "range", "value")
-        .agg(F.count(F.lit(1)).alias("n"), F.first("positions").alias("positions"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(wanted, ["column_name", "range"])
         .withColumn("upto", F.sum("n").over(inner))
         .where("exists(positions, p -> p > upto - n and p <= upto)")
     )

@@ -83,6 +83,11 @@ def test_quantiles_are_those_of_a_sorted_list(spark, ranges):
     assert got == expected
 
 
+def test_quantiles_sort_no_rows_to_count_them(spark):
+    values = spark.range(100).selectExpr("'one' AS column_name", "CAST(id % 7 AS DOUBLE) AS value")
+    assert "SortAggregate" not in exact_quantiles(values)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_drift_matches_a_plain_computation(spark, odd):
     derived = {"work_year": tenure_years("work_year"), "issue_date": month_index("issue_date")}
     book = read_loans(spark, odd).select("loan_id", *FEATURE_SOURCE_COLUMNS).distinct().withColumns(derived).collect()
