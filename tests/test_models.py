@@ -132,3 +132,10 @@ def test_model_input_from_a_header_csv_export(spark, odd, tmp_path):
     from_csv = modeling.model_loans(spark, odd, loans_csv=out)
     from_table = modeling.model_loans(spark, odd)
     assert normalized(from_csv.collect()) == normalized(from_table.collect())
+
+
+def test_fits_share_the_cores_only_while_they_leave_some_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert modeling.fits_at_once(spark.range(0, 100, 1, 1)) == 4
+    assert modeling.fits_at_once(spark.range(0, 100, 1, 2 * cores)) == 2
+    assert modeling.fits_at_once(spark.range(0, 100, 1, 9 * cores)) == 1
