@@ -134,6 +134,12 @@ def test_model_input_from_a_header_csv_export(spark, odd, tmp_path):
     assert normalized(from_csv.collect()) == normalized(from_table.collect())
 
 
+def test_training_rows_are_stored_in_small_files(spark, sf01, tmp_path):
+    _, prepared = modeling.prepare(spark, sf01, str(tmp_path))
+    files = prepared.groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= 10_000
+
+
 def test_fits_share_the_cores_only_while_they_leave_some_idle(spark):
     cores = spark.sparkContext.defaultParallelism
     assert modeling.fits_at_once(spark.range(0, 100, 1, 1)) == 4
