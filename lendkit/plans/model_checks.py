@@ -26,7 +26,7 @@ from lendkit.operators.models import fit_classifier, score_with_all
 from lendkit.plans.modeling import fit_concurrently, model_loans, prepare
 from lendkit.schema import CATEGORICAL_COLUMNS
 from lendkit.session import new_output_dir
-from lendkit.sources.sinks import sink_table
+from lendkit.sources.sinks import sink_table, sink_training_rows
 from lendkit.sources.tables import read_scorecards
 
 SCORES = "loan_id bigint, is_default int, part int, score double, prediction int"
@@ -39,7 +39,7 @@ class LoanParts:
     """
 
     def __init__(self, loans: DataFrame, part, path: str) -> None:
-        loans.withColumn("part", part).where("part is not null").write.partitionBy("part").parquet(path)
+        sink_training_rows(loans.withColumn("part", part).where("part is not null"), path, ["part"])
         schema = T.StructType([*loans.schema.fields, T.StructField("part", T.IntegerType())])
         self.loans = loans.sparkSession.read.schema(schema).parquet(path)
         columns = [*CATEGORICAL_COLUMNS, "is_default"]
