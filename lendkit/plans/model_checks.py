@@ -23,7 +23,7 @@ from lendkit.operators.cleaning import TEXT_FILL
 from lendkit.operators.evaluation import confusion_counts, exact_auc, with_ratios
 from lendkit.operators.features import fit_features, fold_assignment
 from lendkit.operators.models import fit_classifier, score_with_all
-from lendkit.plans.modeling import fit_concurrently, model_loans, prepare
+from lendkit.plans.modeling import fit_concurrently, fits_at_once, model_loans, prepare
 from lendkit.schema import CATEGORICAL_COLUMNS
 from lendkit.session import new_output_dir
 from lendkit.sources.sinks import sink_table, sink_training_rows
@@ -145,7 +145,7 @@ def tune_default_model(
     chosen setting's area on the test side after a fit on all training loans.
     """
     run_dir = output_dir or new_output_dir(spark, "tune_default_model")
-    _, prepared = prepare(spark, data_dir, run_dir)
+    _, prepared = prepare(spark, data_dir, run_dir, scale=False)
     train = prepared.where("split = 'train'").withColumn("fold", fold_assignment(folds=folds))
     held = train.groupBy("fold").agg(F.count_if(F.col("is_default") == 1), F.count_if(F.col("is_default") != 1)).collect()
     fitted_folds = [r[0] for r in held if all(sum(other[i] for other in held if other[0] != r[0]) for i in (1, 2))]
@@ -153,11 +153,12 @@ def tune_default_model(
 
     def fit(spec):
         loans, (strength, mixing) = spec
-        return fit_classifier("logistic", loans, regParam=strength, elasticNetParam=mixing)
+        return fit_classifier("logistic", loans, features="raw_features", regParam=strength, elasticNetParam=mixing)
 
     scored = [spark.createDataFrame([], "is_default int, setting int, score double, prediction int, fold int")]
     for fold in fitted_folds:
-        models = fit_concurrently(fit, [(train.where(F.col("fold") != fold), setting) for setting in settings])
+        others = train.where(F.col("fold") != fold)
+        models = fit_concurrently(fit, [(others, setting) for setting in settings], fits_at_once(others))
         named = [({"setting": i}, model) for i, model in enumerate(models)]
         scored.append(score_with_all(named, train.where(F.col("fold") == fold), ("is_default",)).withColumn("fold", F.lit(fold)))
     areas = exact_auc(reduce(DataFrame.unionByName, scored), ["fold", "setting"], "is_default", "score")

@@ -9,11 +9,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from comparing import normalized
 from lendkit.operators.features import FEATURE_SOURCE_COLUMNS, feature_moments, fit_features, split_assignment
 from lendkit.operators.dedup import unique_loans
+from lendkit.operators.models import fit_classifier, score_with_all
 from lendkit.plans import book_reports, modeling
 from lendkit.schema import ONE_HOT_COLUMNS
 from lendkit.sources.tables import read_loans
@@ -145,3 +147,12 @@ def test_fits_share_the_cores_only_while_they_leave_some_idle(spark):
     assert modeling.fits_at_once(spark.range(0, 100, 1, 1)) == 4
     assert modeling.fits_at_once(spark.range(0, 100, 1, 2 * cores)) == 2
     assert modeling.fits_at_once(spark.range(0, 100, 1, 9 * cores)) == 1
+
+
+def test_regression_learns_the_same_from_unscaled_features(spark, sf001, tmp_path):
+    scores = []
+    for column, scale in (("scaled", True), ("raw_features", False)):
+        _, prepared = modeling.prepare(spark, sf001, str(tmp_path / column), scale=scale)
+        model = fit_classifier("logistic", prepared, features=column)
+        scores.append({r.loan_id: r.score for r in score_with_all([({}, model)], prepared).collect()})
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
